@@ -21,17 +21,17 @@ HISTORY_COLUMNS = C.SALE_COLUMNS + [
 ]
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, strip_ids: bool = True) -> DataFrame:
     """Normalise raw sale rows (one output row per input row).
 
-    Braces are stripped from the id, eleven text fields are lower-cased,
-    property codes become labels, the new-build code a boolean, the transfer
-    date a date, and ``full_address`` joins the address parts.
+    Braces are stripped from the id (unless ``strip_ids`` is false because
+    the ids are clean already), eleven text fields are lower-cased, property
+    codes become labels, the new-build code a boolean, the transfer date a
+    date, and ``full_address`` joins the address parts.
     """
-    cleaned = {
-        "transaction_id": C.strip_id_braces("transaction_id"),
-        **{c: F.lower(F.col(c)) for c in C.LOWERCASED_FIELDS},
-    }
+    cleaned = {c: F.lower(F.col(c)) for c in C.LOWERCASED_FIELDS}
+    if strip_ids:
+        cleaned["transaction_id"] = C.strip_id_braces("transaction_id")
     df = raw.withColumns(cleaned)
     df = df.withColumns(
         {
@@ -44,7 +44,9 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return df.select(*C.SALE_COLUMNS).withColumn("full_address", C.address_key())
 
 
-def sequence_sales(cleaned: DataFrame, previous_id: bool = False) -> DataFrame:
+def sequence_sales(
+    cleaned: DataFrame, previous_id: bool = False, extra_lags: dict[str, str] | None = None
+) -> DataFrame:
     """Place each sale in its address history (rows without an address are dropped).
 
     Per address, in the order transfer date (nulls first) then id, adds the
@@ -59,6 +61,7 @@ def sequence_sales(cleaned: DataFrame, previous_id: bool = False) -> DataFrame:
     }
     if previous_id:
         lags["transaction_id_lag"] = "transaction_id"
+    lags.update(extra_lags or {})
     df = cleaned.where(F.col("full_address").isNotNull())
     df = with_neighbours(
         df,
@@ -72,7 +75,8 @@ def sequence_sales(cleaned: DataFrame, previous_id: bool = False) -> DataFrame:
     df = df.withColumn(
         "months_since_last_sale", C.whole_months_between("transfer_date_lag", "transfer_date")
     )
-    return df.select(*HISTORY_COLUMNS, *(["transaction_id_lag"] if previous_id else []))
+    extra = (["transaction_id_lag"] if previous_id else []) + list(extra_lags or {})
+    return df.select(*HISTORY_COLUMNS, *extra)
 
 
 def address_sale_history(raw: DataFrame, previous_id: bool = False) -> DataFrame:
@@ -129,3 +133,22 @@ def sort_sale_history(cleaned: DataFrame) -> DataFrame:
         F.col("transfer_date").asc_nulls_first(),
         F.col("transaction_id").asc_nulls_first(),
     )
+
+
+def deduplicate_sales(raw: DataFrame) -> DataFrame:
+    """One row per cleaned sale id with the raw fields and ``copies``, the rows seen.
+
+    Copies of a sale are identical apart from the braces of the id, so any
+    copy's fields stand for all; the aggregation combines copies map-side
+    before the shuffle, so a heavily repeated sale never lands whole in one task.
+    """
+    keyed = raw.withColumn("transaction_id", C.strip_id_braces("transaction_id"))
+    others = [c for c in C.SALE_COLUMNS if c != "transaction_id"]
+    return keyed.groupBy("transaction_id").agg(
+        *[F.any_value(F.col(c)).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
+    ).select(*C.SALE_COLUMNS, "copies")
+
+
+def distinct_sales(raw: DataFrame) -> DataFrame:
+    """Deduplicated sales, cleaned as in the address history (ids already clean)."""
+    return clean_sales(deduplicate_sales(raw).drop("copies"), strip_ids=False)
