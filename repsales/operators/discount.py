@@ -108,6 +108,7 @@ def pair_detail(
     lookup: DataFrame,
     rules: DiscountRules = DiscountRules(),
     keep_previous_ids: bool = False,
+    hot: list | None | str = "detect",
 ) -> DataFrame:
     """One row per standard-then-additional pair with index levels and both discounts.
 
@@ -126,7 +127,7 @@ def pair_detail(
     lags = {"hpi_lag": "hpi"}
     if keep_previous_ids:
         lags["__kept_prev_id"] = "transaction_id"
-    seq = with_neighbours(priced, "full_address", "transfer_date", "transaction_id", lags=lags)
+    seq = with_neighbours(priced, "full_address", "transfer_date", "transaction_id", lags=lags, hot=hot)
     seq = seq.withColumn("hpi_ratio", F.try_divide(F.col("hpi"), F.col("hpi_lag")))
     seq = seq.where(F.col("hpi_ratio").isNotNull())
     pairs = seq.where((F.col("ppd_category") == "b") & (F.col("ppd_category_lag") == "a"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repsales.functions import columns as C
-from repsales.operators.sequence import with_neighbours
+from repsales.operators.sequence import hot_entities, with_neighbours
 
 HISTORY_COLUMNS = C.SALE_COLUMNS + [
     "full_address",
@@ -45,14 +45,19 @@ def clean_sales(raw: DataFrame, strip_ids: bool = True) -> DataFrame:
 
 
 def sequence_sales(
-    cleaned: DataFrame, previous_id: bool = False, extra_lags: dict[str, str] | None = None
+    cleaned: DataFrame,
+    previous_id: bool = False,
+    extra_lags: dict[str, str] | None = None,
+    hot: list | None | str = "detect",
 ) -> DataFrame:
     """Place each sale in its address history (rows without an address are dropped).
 
     Per address, in the order transfer date (nulls first) then id, adds the
     previous sale's date, category and price, the next sale's category, the
     address's number of sales and the whole months since the previous sale.
-    ``previous_id`` also keeps the previous sale's id as ``transaction_id_lag``.
+    ``previous_id`` also keeps the previous sale's id as ``transaction_id_lag``;
+    ``hot`` names addresses large enough to be sequenced in chunks (see
+    :func:`repsales.operators.sequence.with_neighbours`).
     """
     lags = {
         "transfer_date_lag": "transfer_date",
@@ -71,6 +76,7 @@ def sequence_sales(
         lags=lags,
         leads={"ppd_category_lead": "ppd_category"},
         count_name="no_of_times_sold",
+        hot=hot,
     )
     df = df.withColumn(
         "months_since_last_sale", C.whole_months_between("transfer_date_lag", "transfer_date")
@@ -79,9 +85,14 @@ def sequence_sales(
     return df.select(*HISTORY_COLUMNS, *extra)
 
 
-def address_sale_history(raw: DataFrame, previous_id: bool = False) -> DataFrame:
+def address_sale_history(raw: DataFrame, previous_id: bool = False, hot: list | None | str = "detect") -> DataFrame:
     """Clean every registered sale and sequence it within its address."""
-    return sequence_sales(clean_sales(raw), previous_id)
+    return sequence_sales(clean_sales(raw), previous_id, hot=hot)
+
+
+def hot_addresses(cleaned: DataFrame) -> list | None:
+    """Addresses estimated to hold so many sales that they are sequenced in chunks."""
+    return hot_entities(cleaned.where(F.col("full_address").isNotNull()), "full_address")
 
 
 @dataclass(frozen=True)

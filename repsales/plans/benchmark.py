@@ -90,14 +90,16 @@ def benchmark_from_sales(
     Fails before building any result when a dimension repeats a join key.
     """
     X.assert_unique_dimension_keys(lookup, index)
-    history = S.address_sale_history(raw_sales, previous_id=options.aligned_pairs)
+    cleaned = S.clean_sales(raw_sales)
+    hot = S.hot_addresses(cleaned)
+    history = S.sequence_sales(cleaned, previous_id=options.aligned_pairs, hot=hot)
     candidates = S.repeat_sale_candidates(history, S.CandidateRules(inclusive=options.inclusive_bounds))
     rules = X.DiscountRules(
         margin=options.margin,
         letter_areas=options.letter_areas,
         reduced_benchmark=options.reduced_benchmark,
     )
-    detail = X.pair_detail(candidates, index, lookup, rules, keep_previous_ids=options.aligned_pairs)
+    detail = X.pair_detail(candidates, index, lookup, rules, keep_previous_ids=options.aligned_pairs, hot=hot)
     if options.aligned_pairs:
         detail = detail.where(F.col("transaction_id_lag") == F.col("__kept_prev_id"))
     summary = X.mean_discount_by_region(detail, inclusive=options.inclusive_bounds)
