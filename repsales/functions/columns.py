@@ -106,7 +106,7 @@ def try_parse_transfer_date(c: str | Column) -> Column:
     """As :func:`parse_transfer_date`, but null for text that is not a real date."""
     head = F.substring_index(col_(c), " ", 1)
     return F.when(
-        head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, F.lit("yyyy-MM-dd"))
+        head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd")
     )
 
 

@@ -72,3 +72,34 @@ def materialize_once(
         done = f"{location}/attempt-{uuid.uuid4().hex}"
         write_table(build(), done)
     return read_table(spark, done)
+
+
+def finished_batches(spark: SparkSession, location: str) -> list[str]:
+    """All batch folders under ``location`` whose write finished, in name order."""
+    fs, hpath = _fs(spark, location)
+    if not fs.exists(hpath):
+        return []
+    names = sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
+    return [f"{location}/{n}" for n in names if path_exists(spark, f"{location}/{n}/_SUCCESS")]
+
+
+def read_batches(spark: SparkSession, location: str, schema) -> DataFrame:
+    """Union of the finished batches (an empty table of ``schema`` when there are none)."""
+    paths = finished_batches(spark, location)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def append_new_rows(spark: SparkSession, location: str, df: DataFrame, key: str) -> DataFrame:
+    """Append rows whose ``key`` is not stored yet as a new batch; return the whole stored table.
+
+    Running it again over the same rows writes nothing, so each row is
+    stored once however often the job runs.  A batch whose write stopped half
+    way is ignored and its rows are written again in a new batch.
+    """
+    stored = read_batches(spark, location, df.schema)
+    fresh = df.join(stored.select(key), key, "left_anti") if finished_batches(spark, location) else df
+    if fresh.limit(1).count() > 0:
+        write_table(fresh, f"{location}/batch-{uuid.uuid4().hex}")
+    return read_batches(spark, location, df.schema)
