@@ -112,13 +112,16 @@ def _chunked_neighbours(
 
 
 def hot_entities(
-    df: DataFrame, entity: str, threshold: int = HOT_ENTITY_ROWS, fraction: float = HOT_SAMPLE_FRACTION
+    df: DataFrame, entity: str, threshold: int | None = None, fraction: float | None = None
 ) -> list | None:
     """Entities estimated, from a row sample, to hold ``threshold`` rows or more.
 
     Returns None when there are more than ``MAX_HOT_ENTITIES`` of them (the
-    list would not be small enough to broadcast).
+    list would not be small enough to broadcast).  Defaults come from
+    ``HOT_ENTITY_ROWS`` and ``HOT_SAMPLE_FRACTION``.
     """
+    threshold = HOT_ENTITY_ROWS if threshold is None else threshold
+    fraction = HOT_SAMPLE_FRACTION if fraction is None else fraction
     sampled = df.select(entity).where(F.col(entity).isNotNull())
     if fraction < 1.0:
         sampled = sampled.sample(fraction=fraction, seed=17)
