@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 from repsales.functions.columns import descending_bucket
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Inner join on ``cols`` where null keys match each other (a null group is a group)."""
+    r = right.select(*[F.col(c).alias(f"__r_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = None
+    for c in cols:
+        term = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
+        cond = term if cond is None else cond & term
+    return left.join(r, cond).drop(*[f"__r_{c}" for c in cols])
+
+
 def value_positions(
     df: DataFrame, group_cols: list[str], value_col: str, bucket: Column | None = None
 ) -> DataFrame:
@@ -39,7 +49,7 @@ def value_positions(
     ).drop("__bn")
     w_v = Window.partitionBy(*group_cols, "__b").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("__below_v", F.coalesce(F.sum("n").over(w_v), F.lit(0)))
-    out = counts.join(per_bucket, [*group_cols, "__b"])
+    out = _join_null_safe(counts, per_bucket, [*group_cols, "__b"])
     return out.select(
         *group_cols,
         value_col,
@@ -77,7 +87,7 @@ def descending_rank(df: DataFrame, group_cols: list[str], value_col: str, bucket
         (F.col("total") - F.col("below") - F.col("n") + 1).alias("rank"),
         F.col("total").alias("n_group"),
     )
-    out = df.where(F.col(value_col).isNotNull()).join(ranks, [*group_cols, value_col])
+    out = _join_null_safe(df.where(F.col(value_col).isNotNull()), ranks, [*group_cols, value_col])
     return out.withColumn(
         "pct_rank",
         F.when(F.col("n_group") == 1, F.lit(0.0)).otherwise(
