@@ -18,6 +18,7 @@ from repsales.operators import sales as S
 from repsales.session import table_path
 from repsales.sources import store
 from repsales.sources import tables as T
+from repsales.sources.sales_csv import read_sales_csv
 
 
 @dataclass(frozen=True)
@@ -130,6 +131,11 @@ def repeat_sale_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.repeat_sale_candidates(S.address_sale_history(T.sales(spark, data_dir)))
 
 
+def candidates_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Repeat-sale candidates from a headerless 16-field sale file (or folder of files)."""
+    return S.repeat_sale_candidates(S.address_sale_history(read_sales_csv(spark, csv_path)))
+
+
 def sort_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleaned sales in address, date and id order."""
     return S.sort_sale_history(S.clean_sales(T.sales(spark, data_dir)))
