@@ -143,3 +143,98 @@ FROM long a LEFT JOIN long b ON a.region = b.region AND a.series = b.series AND
 INDEX_SLICE_SQL = _with(INDEX_CTE) + """
 SELECT * FROM index_all
 WHERE date BETWEEN DATE '2005-01-01' AND DATE '2009-12-01' AND region IN ('england', 'wales')"""
+
+_HIST = (CLEANED_SALES_CTE, HISTORY_CTE, LOOKUP_CTE)
+
+REPEAT_SALE_PAIRS_SQL = _with(CLEANED_SALES_CTE, HISTORY_CTE) + """
+SELECT transaction_id, full_address, transfer_date_lag, transfer_date, ppd_category_lag, ppd_category,
+  price_lag, price, months_since_last_sale,
+  CASE WHEN price > 0 AND price_lag > 0 THEN ln(price / price_lag) END AS log_return
+FROM history_m WHERE ppd_category_lag IS NOT NULL"""
+
+HOLDING_PERIOD_DISTRIBUTION_SQL = _with(*_HIST) + """
+SELECT coalesce(l.country, 'unknown') AS region, CAST(floor(months_since_last_sale / 12) AS BIGINT) AS held_years,
+  count(*) AS pairs
+FROM history_m h LEFT JOIN lookup l ON substr(h.postcode, 1, 2) = l.postcode_area
+WHERE months_since_last_sale IS NOT NULL GROUP BY 1, 2"""
+
+CATEGORY_B_SHARE_BY_REGION_MONTH_SQL = _with(LOOKUP_CTE, DEDUP_CTE) + """
+SELECT region, CAST(date_trunc('month', transfer_date) AS DATE) AS month, count(*) AS sales,
+  count(*) FILTER (WHERE ppd_category = 'b') AS b_sales,
+  count(*) FILTER (WHERE ppd_category = 'b') / count(*) AS b_share
+FROM rsales WHERE transfer_date IS NOT NULL GROUP BY 1, 2"""
+
+NEW_BUILD_SHARE_BY_REGION_YEAR_SQL = _with(LOOKUP_CTE, DEDUP_CTE) + """
+SELECT region, year(transfer_date) AS year, count(*) AS sales, count(*) FILTER (WHERE new_build) AS new_builds,
+  count(*) FILTER (WHERE new_build) / count(*) AS share
+FROM rsales WHERE transfer_date IS NOT NULL GROUP BY 1, 2"""
+
+LOOKUP_AREA_COVERAGE_SQL = _with(LOOKUP_CTE, DEDUP_CTE) + """
+SELECT a.area, a.sales, l.country FROM (
+  SELECT substr(postcode, 1, 2) AS area, count(*) AS sales FROM dsales WHERE postcode IS NOT NULL GROUP BY 1
+) a LEFT JOIN lookup l ON a.area = l.postcode_area"""
+
+PROPERTY_TYPE_CHANGES_SQL = _with(CLEANED_SALES_CTE) + """
+SELECT full_address, count(DISTINCT property_type) AS types, list_sort(list_distinct(list(property_type))) AS type_list
+FROM cleaned WHERE full_address IS NOT NULL AND property_type IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT property_type) >= 2"""
+
+DISCOUNT_BY_PROPERTY_TYPE_SQL = _with(*_DETAIL) + """
+SELECT region, property_type, new_build, count(*) AS pairs, avg(fsd) AS fsd,
+  avg(fsd_conservative) AS fsd_conservative
+FROM detail WHERE fsd > 0 GROUP BY 1, 2, 3"""
+
+DISCOUNT_BY_HOLDING_PERIOD_SQL = _with(*_DETAIL) + """
+SELECT region, CAST(floor(months_since_last_sale / 12) AS BIGINT) AS held_years, count(*) AS pairs, avg(fsd) AS fsd
+FROM detail WHERE fsd > 0 GROUP BY 1, 2"""
+
+DISCOUNT_BY_PRICE_BAND_SQL = _with(*_DETAIL) + """
+SELECT region,
+  CASE WHEN price_lag < 100000 THEN 'under 100k' WHEN price_lag < 250000 THEN '100k-250k'
+       WHEN price_lag < 500000 THEN '250k-500k' WHEN price_lag < 1000000 THEN '500k-1m'
+       ELSE '1m and over' END AS band,
+  count(*) AS pairs, avg(fsd) AS fsd
+FROM detail WHERE fsd > 0 GROUP BY 1, 2"""
+
+DISCOUNT_BY_POSTCODE_AREA_SQL = _with(*_DETAIL) + """
+SELECT region, substr(lower(postcode), 1, 2) AS area, count(*) AS pairs, avg(fsd) AS fsd,
+  avg(fsd_conservative) AS fsd_conservative
+FROM detail WHERE fsd > 0 GROUP BY 1, 2"""
+
+UNMATCHED_CANDIDATE_SALES_SQL = _with(CLEANED_SALES_CTE, HISTORY_CTE, candidates_cte(), INDEX_CTE, LOOKUP_CTE) + """
+, located AS (
+  SELECT c.*, coalesce(l.country, 'unknown') AS region
+  FROM candidates c LEFT JOIN lookup l ON substr(c.postcode, 1, 2) = l.postcode_area
+)
+SELECT transaction_id, full_address, postcode, transfer_date, region,
+  CASE WHEN region = 'unknown' THEN 'unknown_region' ELSE 'no_index_month' END AS reason
+FROM located x
+WHERE NOT EXISTS (SELECT 1 FROM idx i WHERE i.region = x.region AND i.date = date_trunc('month', x.transfer_date))"""
+
+INDEX_ANNUAL_CHANGE_SQL = _with(INDEX_CTE) + """
+, long AS (
+  SELECT region, date, series, level FROM (
+    UNPIVOT idx ON hpi, hpi_detached, hpi_semidetached, hpi_terraced, hpi_flatmaisonette, hpi_newbuild
+    INTO NAME series VALUE level
+  ) WHERE level IS NOT NULL
+)
+SELECT a.region, a.date, a.series, a.level, a.level / nullif(b.level, 0) - 1 AS annual_change
+FROM long a LEFT JOIN long b ON a.region = b.region AND a.series = b.series
+  AND b.date = CAST(a.date - INTERVAL 12 MONTH AS DATE)"""
+
+INDEX_COVERAGE_GAPS_SQL = _with(INDEX_CTE) + """
+, grid AS (
+  SELECT r.region, s.series, CAST(m.date AS DATE) AS date
+  FROM (SELECT DISTINCT region FROM idx) r,
+       (SELECT unnest(['hpi', 'hpi_detached', 'hpi_semidetached', 'hpi_terraced', 'hpi_flatmaisonette',
+                       'hpi_newbuild']) AS series) s,
+       (SELECT unnest(generate_series(DATE '1996-01-01', DATE '2019-12-01', INTERVAL 1 MONTH)) AS date) m
+),
+long AS (
+  SELECT region, date, series FROM (
+    UNPIVOT idx ON hpi, hpi_detached, hpi_semidetached, hpi_terraced, hpi_flatmaisonette, hpi_newbuild
+    INTO NAME series VALUE level
+  ) WHERE level IS NOT NULL
+)
+SELECT g.region, g.series, g.date FROM grid g
+WHERE NOT EXISTS (SELECT 1 FROM long l WHERE l.region = g.region AND l.series = g.series AND l.date = g.date)"""

@@ -62,6 +62,19 @@ CASES = {
     "index_series_long": (index_reports.index_series_long, reports_sql.INDEX_SERIES_LONG_SQL),
     "index_rebased": (index_reports.index_rebased, reports_sql.INDEX_REBASED_SQL),
     "index_slice": (index_reports.index_slice, reports_sql.INDEX_SLICE_SQL),
+    "repeat_sale_pairs": (sales_reports.repeat_sale_pairs, reports_sql.REPEAT_SALE_PAIRS_SQL),
+    "holding_period_distribution": (sales_reports.holding_period_distribution, reports_sql.HOLDING_PERIOD_DISTRIBUTION_SQL),
+    "category_b_share_by_region_month": (sales_reports.category_b_share_by_region_month, reports_sql.CATEGORY_B_SHARE_BY_REGION_MONTH_SQL),
+    "new_build_share_by_region_year": (sales_reports.new_build_share_by_region_year, reports_sql.NEW_BUILD_SHARE_BY_REGION_YEAR_SQL),
+    "lookup_area_coverage": (sales_reports.lookup_area_coverage, reports_sql.LOOKUP_AREA_COVERAGE_SQL),
+    "property_type_changes": (sales_reports.property_type_changes, reports_sql.PROPERTY_TYPE_CHANGES_SQL),
+    "discount_by_property_type": (discount_reports.discount_by_property_type, reports_sql.DISCOUNT_BY_PROPERTY_TYPE_SQL),
+    "discount_by_holding_period": (discount_reports.discount_by_holding_period, reports_sql.DISCOUNT_BY_HOLDING_PERIOD_SQL),
+    "discount_by_price_band": (discount_reports.discount_by_price_band, reports_sql.DISCOUNT_BY_PRICE_BAND_SQL),
+    "discount_by_postcode_area": (discount_reports.discount_by_postcode_area, reports_sql.DISCOUNT_BY_POSTCODE_AREA_SQL),
+    "unmatched_candidate_sales": (discount_reports.unmatched_candidate_sales, reports_sql.UNMATCHED_CANDIDATE_SALES_SQL),
+    "index_annual_change": (index_reports.index_annual_change, reports_sql.INDEX_ANNUAL_CHANGE_SQL),
+    "index_coverage_gaps": (index_reports.index_coverage_gaps, reports_sql.INDEX_COVERAGE_GAPS_SQL),
 }
 
 
