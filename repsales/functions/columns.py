@@ -120,6 +120,16 @@ def address_key(parts: list[str] | None = None) -> Column:
     return F.lower(F.concat(*cols))
 
 
+def raw_address_key() -> Column:
+    """The address key of a raw (uncleaned) sale row, equal to the key of its cleaned row."""
+    cols: list[Column] = []
+    for i, p in enumerate(ADDRESS_PARTS):
+        if i:
+            cols.append(F.lit(", "))
+        cols.append(F.col(p) if p not in LOWERCASED_FIELDS else F.lower(F.col(p)))
+    return F.lower(F.concat(*cols))
+
+
 def whole_months_between(earlier: str | Column, later: str | Column) -> Column:
     """Monthly anniversaries of ``earlier`` (clamped to month end) up to ``later``.
 

@@ -185,6 +185,53 @@ def current_history(spark: SparkSession, base: DataFrame, paths: StreamPaths) ->
     return apply_latest(base, latest.drop("__order")).select(*C.SALE_COLUMNS)
 
 
+def _with_address(rows: DataFrame) -> DataFrame:
+    """Raw 16-field rows with their cleaned id (``__id``) and address key (``__addr``)."""
+    return rows.withColumns(
+        {
+            "__id": C.strip_id_braces("transaction_id"),
+            "__addr": C.raw_address_key(),
+        }
+    )
+
+
+def touched_addresses(base: DataFrame, previous: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Addresses whose history a batch can change: old and new addresses of every changed id."""
+    ids = fresh.select(F.col("transaction_id").alias("__id")).distinct()
+    base_rows = X.join_dimension(_with_address(base), ids, "__id", "left_semi").select("__addr")
+    prev_rows = X.join_dimension(_with_address(previous.select(*C.SALE_COLUMNS)), ids, "__id", "left_semi").select(
+        "__addr"
+    )
+    new_rows = _with_address(fresh.select(*C.SALE_COLUMNS)).select("__addr")
+    return base_rows.unionByName(prev_rows).unionByName(new_rows).where(F.col("__addr").isNotNull()).distinct()
+
+
+def history_at(base: DataFrame, latest: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Merged history rows (raw 16 fields) of the given addresses only.
+
+    Base rows and changes are first restricted to the addresses (and to the
+    ids found there, so a change that moved a sale elsewhere still
+    supersedes its old row), then merged, then restricted again.
+    """
+    base_t = X.join_dimension(_with_address(base), addresses, "__addr", "left_semi")
+    ids_t = base_t.select("__id").distinct()
+    latest_a = _with_address(latest.select(*C.SALE_COLUMNS))
+    latest_t = X.join_dimension(latest_a, addresses, "__addr", "left_semi").unionByName(
+        X.join_dimension(latest_a, ids_t, "__id", "left_semi")
+    ).dropDuplicates(["__id"])
+    merged = apply_latest(base_t.select(*C.SALE_COLUMNS), latest_t.select(*C.SALE_COLUMNS))
+    return X.join_dimension(_with_address(merged.select(*C.SALE_COLUMNS)), addresses, "__addr", "left_semi").select(
+        *C.SALE_COLUMNS
+    )
+
+
+_DETAIL_SCHEMA = (
+    "transaction_id string, full_address string, region string, property_type string, new_build boolean, "
+    "transfer_date date, transfer_date_lag date, months_since_last_sale bigint, price bigint, price_lag double, "
+    "hpi double, hpi_lag double, hpi_ratio double, fsd double, fsd_conservative double"
+)
+
+
 def run_discount_benchmark(
     spark: SparkSession,
     source: str,
@@ -195,18 +242,37 @@ def run_discount_benchmark(
     files_per_batch: int = 1,
     file_glob: str | None = None,
 ) -> None:
-    """Stream change lines and rewrite the regional benchmark after every batch."""
+    """Stream change lines and keep the pair detail and regional benchmark current.
+
+    The first batch computes the detail of the whole merged history; every
+    later batch recomputes only the addresses whose history the batch can
+    change (a pair depends on its own address's sales alone) and replaces
+    their pairs in the stored detail.  The benchmark is averaged from the
+    detail after each batch.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = U.parse_update_lines(batch)
         changes = U.valid_changes(parsed)
         _write_batch(U.quarantined_lines(parsed), paths.table("quarantine"), batch_id)
         previous = latest_version(spark, paths.table("latest"), _LATEST_SCHEMA)
-        merged = _merge_latest(previous, _latest_of(changes))
+        fresh = _latest_of(changes)
+        merged = _merge_latest(previous, fresh)
         _write_batch(merged, paths.table("latest"), batch_id)
-        history = current_history(spark, base, paths)
-        summary = benchmark_from_sales(history, index, lookup, BenchmarkOptions()).summary
-        _write_batch(summary, paths.table("benchmark"), batch_id)
+        latest = latest_version(spark, paths.table("latest"), _LATEST_SCHEMA)
+        if not _first_per_batch(spark, paths.table("detail")):
+            history = apply_latest(base, latest.drop("__order")).select(*C.SALE_COLUMNS)
+            detail = benchmark_from_sales(history, index, lookup, BenchmarkOptions()).detail
+        else:
+            old = latest_version(spark, paths.table("detail"), _DETAIL_SCHEMA)
+            touched = touched_addresses(base, previous, fresh)
+            history = history_at(base, latest, touched)
+            redone = benchmark_from_sales(history, index, lookup, BenchmarkOptions()).detail
+            kept = X.join_dimension(old, touched.withColumnRenamed("__addr", "full_address"), "full_address", "left_anti")
+            detail = kept.unionByName(redone.select(*X.DETAIL_COLUMNS))
+        _write_batch(detail.select(*X.DETAIL_COLUMNS), paths.table("detail"), batch_id)
+        stored = latest_version(spark, paths.table("detail"), _DETAIL_SCHEMA)
+        _write_batch(X.mean_discount_by_region(stored), paths.table("benchmark"), batch_id)
 
     _run(line_stream(spark, source, files_per_batch, file_glob).writeStream.foreachBatch(apply), paths.checkpoint)
 

@@ -80,3 +80,26 @@ def test_streamed_registrations_count_each_id_once(spark, odd, tmp_path):
         .agg(F.count(F.lit(1)).alias("sales"), F.sum("price").alias("total_price"))
     )
     assert _rows(streamed.select("month", "region", "sales", "total_price")) == _rows(batch)
+
+
+def test_streamed_benchmark_equals_batch_refresh(spark, odd, tmp_path):
+    from repsales.plans.benchmark import benchmark_from_sales, prepared_index, prepared_lookup
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    deliveries = _deliveries(spark, odd)
+    index, lookup = prepared_index(spark, odd), prepared_lookup(spark, odd)
+    paths = SU.StreamPaths(f"{shared_dir(spark)}/test-streams/{uuid.uuid4().hex}")
+    cut = len(deliveries) // 3
+    _land(spark, odd, str(landing), deliveries[:cut])
+    SU.run_discount_benchmark(spark, str(landing), T.sales(spark, odd), index, lookup, paths, files_per_batch=12)
+    _land(spark, odd, str(landing), deliveries[cut:] + deliveries[:1], start=cut)
+    SU.run_discount_benchmark(spark, str(landing), T.sales(spark, odd), index, lookup, paths, files_per_batch=20)
+    streamed = SU.current_benchmark(spark, paths)
+    merged = U.merge_changes(T.sales(spark, odd), U.valid_changes(U.parse_update_lines(T.update_lines(spark, odd))))
+    batch = benchmark_from_sales(merged, index, lookup).summary
+    got = {r.region: (round(r.fsd, 9), round(r.fsd_conservative, 9)) for r in streamed.collect()}
+    want = {r.region: (round(r.fsd, 9), round(r.fsd_conservative, 9)) for r in batch.collect()}
+    assert got == want
+    detail = SU.latest_version(spark, paths.table("detail"), SU._DETAIL_SCHEMA)
+    assert _rows(detail) == _rows(benchmark_from_sales(merged, index, lookup).detail.select(*detail.columns))
