@@ -238,3 +238,85 @@ long AS (
 )
 SELECT g.region, g.series, g.date FROM grid g
 WHERE NOT EXISTS (SELECT 1 FROM long l WHERE l.region = g.region AND l.series = g.series AND l.date = g.date)"""
+
+_RAW_AS_TEXT = ", ".join(
+    f"CAST({c} AS VARCHAR) AS {c}"
+    for c in [
+        "transaction_id", "price", "transfer_date", "postcode", "property_type", "new_build", "tenure", "paon",
+        "saon", "street", "locality", "town_city", "district", "county", "ppd_category", "record_status",
+    ]
+)
+
+SALES_DATA_PROFILE_SQL = f"""
+WITH raw_text AS (SELECT {_RAW_AS_TEXT} FROM ppd_transactions)
+SELECT "column", count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+  count(*) FILTER (WHERE value = '') AS empty, count(DISTINCT value) AS "distinct"
+FROM raw_text UNPIVOT INCLUDE NULLS (value FOR "column" IN (
+  transaction_id, price, transfer_date, postcode, property_type, new_build, tenure, paon, saon, street,
+  locality, town_city, district, county, ppd_category, record_status))
+GROUP BY 1"""
+
+ADDRESS_VARIANTS_SQL = _with(CLEANED_SALES_CTE) + r"""
+SELECT variant_key, count(DISTINCT full_address) AS variants, count(*) AS sales FROM (
+  SELECT full_address, trim(regexp_replace(full_address, '\s+', ' ', 'g'), ' ') AS variant_key
+  FROM cleaned WHERE full_address IS NOT NULL
+) GROUP BY 1 HAVING count(DISTINCT full_address) >= 2"""
+
+_SERIES_OF = """CASE WHEN {nb} THEN 'hpi_newbuild' WHEN {pt} = 'detached' THEN 'hpi_detached'
+    WHEN {pt} = 'semi-detached' THEN 'hpi_semidetached' WHEN {pt} = 'terraced' THEN 'hpi_terraced'
+    WHEN {pt} = 'flat/maisonette' THEN 'hpi_flatmaisonette' ELSE 'hpi' END"""
+
+_LEVELS_CTE = """
+levels AS (
+  SELECT region, date, series, level FROM (
+    UNPIVOT idx ON hpi, hpi_detached, hpi_semidetached, hpi_terraced, hpi_flatmaisonette, hpi_newbuild
+    INTO NAME series VALUE level
+  ) WHERE level IS NOT NULL
+)"""
+
+INDEXED_VALUE_ESTIMATE_SQL = _with(CLEANED_SALES_CTE, INDEX_CTE, LOOKUP_CTE, _LEVELS_CTE) + f"""
+, last_sale AS (
+  SELECT full_address, s.price, s.transfer_date, s.postcode, s.new_build, s.property_type FROM (
+    SELECT full_address, arg_max({{'price': price, 'transfer_date': transfer_date, 'postcode': postcode,
+      'new_build': new_build, 'property_type': property_type}},
+      (transfer_date IS NOT NULL, transfer_date, transaction_id)) AS s
+    FROM cleaned WHERE full_address IS NOT NULL GROUP BY 1
+  )
+),
+located AS (
+  SELECT x.*, coalesce(l.country, 'unknown') AS region,
+    {_SERIES_OF.format(nb="x.new_build", pt="x.property_type")} AS series
+  FROM last_sale x LEFT JOIN lookup l ON substr(x.postcode, 1, 2) = l.postcode_area
+  WHERE x.price IS NOT NULL AND x.transfer_date IS NOT NULL
+)
+SELECT x.full_address, x.region, x.transfer_date, x.price, x.series, x.price * t.level / s.level AS value
+FROM located x
+JOIN levels s ON s.region = x.region AND s.series = x.series AND s.date = date_trunc('month', x.transfer_date)
+JOIN levels t ON t.region = x.region AND t.series = x.series AND t.date = DATE '2019-12-01'
+WHERE s.level <> 0"""
+
+INDEX_TRACKING_ERROR_SQL = _with(CLEANED_SALES_CTE, INDEX_CTE, LOOKUP_CTE, _LEVELS_CTE) + f"""
+, hist AS (
+  SELECT *, lag(ppd_category) OVER w AS ppd_category_lag, lag(price) OVER w AS price_lag,
+    lag(transfer_date) OVER w AS transfer_date_lag, lag(new_build) OVER w AS new_build_lag,
+    lag(property_type) OVER w AS property_type_lag
+  FROM cleaned WHERE full_address IS NOT NULL
+  WINDOW w AS (PARTITION BY full_address ORDER BY transfer_date ASC NULLS FIRST, transaction_id ASC NULLS FIRST)
+),
+pairs AS (
+  SELECT h.*, coalesce(l.country, 'unknown') AS region,
+    {_SERIES_OF.format(nb="h.new_build", pt="h.property_type")} AS series,
+    {_SERIES_OF.format(nb="h.new_build_lag", pt="h.property_type_lag")} AS series_lag
+  FROM hist h LEFT JOIN lookup l ON substr(h.postcode, 1, 2) = l.postcode_area
+  WHERE ppd_category_lag IS NOT NULL AND price > 10000 AND price_lag > 10000
+),
+scored AS (
+  SELECT p.region, p.transfer_date, ln(p.price / p.price_lag) AS log_return, ln(a.level / b.level) AS predicted
+  FROM pairs p
+  JOIN levels a ON a.region = p.region AND a.series = p.series AND a.date = date_trunc('month', p.transfer_date)
+  JOIN levels b ON b.region = p.region AND b.series = p.series_lag AND b.date = date_trunc('month', p.transfer_date_lag)
+  WHERE a.level <> 0 AND b.level <> 0
+)
+SELECT region, year(transfer_date) AS year, count(*) AS pairs, avg(log_return) AS mean_log_return,
+  avg(predicted) AS mean_predicted, avg(log_return - predicted) AS mean_error
+FROM scored GROUP BY 1, 2"""

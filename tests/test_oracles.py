@@ -62,6 +62,10 @@ CASES = {
     "index_series_long": (index_reports.index_series_long, reports_sql.INDEX_SERIES_LONG_SQL),
     "index_rebased": (index_reports.index_rebased, reports_sql.INDEX_REBASED_SQL),
     "index_slice": (index_reports.index_slice, reports_sql.INDEX_SLICE_SQL),
+    "sales_data_profile": (sales_reports.sales_data_profile, reports_sql.SALES_DATA_PROFILE_SQL),
+    "address_variants": (sales_reports.address_variants, reports_sql.ADDRESS_VARIANTS_SQL),
+    "indexed_value_estimate": (index_reports.indexed_value_estimate, reports_sql.INDEXED_VALUE_ESTIMATE_SQL),
+    "index_tracking_error": (index_reports.index_tracking_error, reports_sql.INDEX_TRACKING_ERROR_SQL),
     "repeat_sale_pairs": (sales_reports.repeat_sale_pairs, reports_sql.REPEAT_SALE_PAIRS_SQL),
     "holding_period_distribution": (sales_reports.holding_period_distribution, reports_sql.HOLDING_PERIOD_DISTRIBUTION_SQL),
     "category_b_share_by_region_month": (sales_reports.category_b_share_by_region_month, reports_sql.CATEGORY_B_SHARE_BY_REGION_MONTH_SQL),
@@ -84,7 +88,7 @@ def test_matches_sql_sf001(spark, sf001, name):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
-ODD_CASES = ["address_sale_history", "repeat_sale_candidates", "discount_detail", "deduplicate_transactions",
+ODD_CASES = ["sales_data_profile", "address_variants", "index_tracking_error", "address_sale_history", "repeat_sale_candidates", "discount_detail", "deduplicate_transactions",
              "address_summary", "median_price_by_region_year", "discount_rank_within_region"]
 
 
