@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repsales.functions.columns import descending_bucket
+from repsales.session import materialize
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
@@ -33,7 +34,9 @@ def value_positions(
     ``bucket`` must be a monotone non-decreasing function of the value; the
     default splits doubles into a bounded number of log-scaled buckets.
     """
-    counts = (
+    # The distinct values are read twice below (bucket totals, then values
+    # within buckets), so they are stored once.
+    counts = materialize(
         df.where(F.col(value_col).isNotNull())
         .groupBy(*group_cols, value_col)
         .agg(F.count(F.lit(1)).alias("n"))
@@ -78,8 +81,11 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str, bucket: C
 def descending_rank(df: DataFrame, group_cols: list[str], value_col: str, bucket: Column | None = None) -> DataFrame:
     """Attach ``rank`` (1 + rows of the group with a strictly larger value), ``n_group`` and ``pct_rank``.
 
-    Rows with a null value are dropped.  Equal values share a rank.
+    Rows with a null value are dropped.  Equal values share a rank.  The rows
+    are read twice (to count values, then to attach ranks), so they are
+    stored once first.
     """
+    df = materialize(df)
     pos = value_positions(df, group_cols, value_col, bucket)
     ranks = pos.select(
         *group_cols,

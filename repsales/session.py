@@ -70,3 +70,14 @@ def shared_dir(spark: SparkSession) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a raw table stored as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where a plan reads an intermediate result twice, so the work above
+    it runs once; the lineage is cut, so a lost executor re-reads the stored
+    rows instead of recomputing them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
