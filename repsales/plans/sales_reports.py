@@ -54,19 +54,14 @@ def sales_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
         ).alias("p")
     ).select("p.column", "p.value")
-    counts = long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.count_if(F.col("value") == "").alias("empty"),
+    # One pass: (column, value) pairs are combined map-side, then summed per column.
+    per_value = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    out = per_value.groupBy("column").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("empty"),
+        F.count("value").alias("distinct"),
     )
-    distinct = (
-        long.where(F.col("value").isNotNull())
-        .groupBy("column", "value")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("column")
-        .agg(F.count(F.lit(1)).alias("distinct"))
-    )
-    out = counts.join(distinct, "column", "left").withColumn("distinct", F.coalesce("distinct", F.lit(0)))
     empty = F.when(F.col("column") == "price", F.lit(0)).otherwise(F.col("empty"))
     return out.select(
         "column",
