@@ -19,6 +19,29 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for a cluster run over ``input_bytes`` of raw tables.
+
+    Shuffle partitions are sized so a partition holds about
+    ``target_partition_bytes`` of the largest shuffle (the sale history moves
+    once, nearly whole), scan splits match that size, and adaptive execution
+    coalesces small partitions and splits skewed join partitions.  Dimension
+    broadcasts are decided by the jobs after a row-count check, so automatic
+    broadcasting stays at Spark's default size.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "repsales") -> SparkSession:
     """A local-mode session with the recommended settings and the web UI off."""
     builder = (
