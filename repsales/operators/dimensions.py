@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from repsales.functions import html
 from repsales.functions.columns import INDEX_SERIES
 from repsales.functions.json_records import explode_records, flatten_records
+from repsales.operators.discount import join_dimension
 
 # The study period of the index.
 STUDY_START = "1996-01-01"
@@ -190,7 +191,7 @@ def index_rebased(index: DataFrame, base: str = "2005-01-01") -> DataFrame:
     base_levels = long.where(F.col("date") == F.lit(base).cast("date")).select(
         "region", "series", F.col("level").alias("base_level")
     )
-    out = long.join(F.broadcast(base_levels), ["region", "series"], "left")
+    out = join_dimension(long, base_levels, ["region", "series"], "left")
     return out.select(
         "region",
         "date",

@@ -116,6 +116,8 @@ def weighted_repeat_sales_index(pairs: DataFrame, min_variance: float = 1e-6) ->
     coeffs = spark.createDataFrame(coeff_rows, "region string, q int, b double")
     c1 = coeffs.select("region", F.col("q").alias("q1"), F.col("b").alias("b1"))
     c2 = coeffs.select("region", F.col("q").alias("q2"), F.col("b").alias("b2"))
+    # The coefficients hold at most one row per region and quarter (120 per
+    # region), built on the driver from the solved systems.
     fitted = q.join(F.broadcast(c1), ["region", "q1"]).join(F.broadcast(c2), ["region", "q2"])
     resid = fitted.withColumn("e2", F.pow(F.col("y") - (F.col("b2") - F.col("b1")), 2))
     moments = resid.groupBy("region").agg(
@@ -135,6 +137,7 @@ def weighted_repeat_sales_index(pairs: DataFrame, min_variance: float = 1e-6) ->
             alpha = (m.se - beta * m.sg) / m.n
         params.append((m.region, float(alpha), float(beta)))
     var = spark.createDataFrame(params, "region string, alpha double, beta double")
+    # One variance line per region.
     weighted = q.join(F.broadcast(var), "region").withColumn(
         "w", F.lit(1.0) / F.greatest(F.col("alpha") + F.col("beta") * F.col("gap"), F.lit(min_variance))
     )
