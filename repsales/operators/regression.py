@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repsales.session import materialize
+
 # Quarters are numbered from the first quarter of this year.
 FIRST_YEAR = 1995
 LAST_YEAR = 2024
@@ -110,7 +112,8 @@ def weighted_repeat_sales_index(pairs: DataFrame, min_variance: float = 1e-6) ->
     weights 1 / fitted variance, so long holding periods count less.
     """
     spark = pairs.sparkSession
-    q = pair_quarters(pairs)
+    # The pairs are read by all three stages, so they are stored once.
+    q = materialize(pair_quarters(pairs))
     first = _solve(_normal_equation_cells(q, F.lit(1.0)))
     coeff_rows = [(reg, qq, b) for reg, cs in first.items() for qq, b in cs.items()]
     coeffs = spark.createDataFrame(coeff_rows, "region string, q int, b double")
