@@ -18,6 +18,7 @@ from repsales.operators import discount as X
 from repsales.operators import regression as RG
 from repsales.operators import sales as S
 from repsales.plans.benchmark import prepared_lookup, run_benchmark
+from repsales.session import materialize
 from repsales.sources import tables as T
 
 # Regions with a repeat-sales index and the minimum price of either sale.
@@ -85,7 +86,9 @@ def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per pair of the benchmark detail with the observed price,
     the model's expected price and the discount against it.
     """
-    model = hedonic_pipeline().fit(hedonic_training_rows(spark, data_dir))
+    # Fitting reads the training rows once per stage, so they are stored first.
+    training = materialize(hedonic_training_rows(spark, data_dir).select("log_price", *HEDONIC_FEATURES))
+    model = hedonic_pipeline().fit(training)
     detail = run_benchmark(spark, data_dir).detail
     legs = S.clean_sales(T.sales(spark, data_dir)).select("transaction_id", "tenure").dropDuplicates(
         ["transaction_id"]
