@@ -140,7 +140,7 @@ def pair_detail(
     pairs = pairs.withColumns(
         {"fsd": C.forced_sale_discount("price_lag", "price"), "fsd_conservative": conservative}
     )
-    extra = ["postcode", "ppd_category_lag"]
+    extra = ["postcode", "ppd_category_lag", "tenure"]
     if keep_previous_ids:
         extra += ["transaction_id_lag", "__kept_prev_id"]
     return pairs.select(*DETAIL_COLUMNS, *extra)

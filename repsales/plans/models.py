@@ -90,10 +90,7 @@ def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     training = materialize(hedonic_training_rows(spark, data_dir).select("log_price", *HEDONIC_FEATURES))
     model = hedonic_pipeline().fit(training)
     detail = run_benchmark(spark, data_dir).detail
-    legs = S.clean_sales(T.sales(spark, data_dir)).select("transaction_id", "tenure").dropDuplicates(
-        ["transaction_id"]
-    )
-    b_legs = detail.join(legs, "transaction_id", "left").withColumns(
+    b_legs = detail.withColumns(
         {
             "month": F.date_format("transfer_date", "yyyy-MM"),
             "new_build": F.coalesce(F.col("new_build").cast("string"), F.lit("unknown")),
