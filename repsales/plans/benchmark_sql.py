@@ -94,6 +94,7 @@ LOOKUP_CTE = r"""
 lookup_table AS (
   SELECT regexp_extract(html, '(?is)(<table\b.*?</table\s*>)', 1) AS t
   FROM lookup_pages WHERE url = 'https://postcodes.example.test/uk-postcode-areas.html'
+  QUALIFY row_number() OVER (ORDER BY fetched_at DESC, page_id DESC) = 1
 ),
 lookup_rows AS (
   SELECT r.row_text, r.row_no - 2 AS row_no

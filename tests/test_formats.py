@@ -94,9 +94,13 @@ def test_first_html_table_cells(spark):
         "<tr><td>b</td><td>&#233;t&#xE9;</td><td> England\n</td></tr></table>"
         "<table><tr><td>zz</td><td>n</td><td>x</td></tr></table>"
     )
+    fetched = dt.datetime(2025, 1, 1)
     pages = spark.createDataFrame(
-        [(1, "https://postcodes.example.test/uk-postcode-areas.html", html), (2, "https://x.test/none", "<p>none</p>")],
-        "page_id bigint, url string, html string",
+        [
+            (1, "https://postcodes.example.test/uk-postcode-areas.html", fetched, html),
+            (2, "https://x.test/none", fetched, "<p>none</p>"),
+        ],
+        "page_id bigint, url string, fetched_at timestamp, html string",
     )
     cells = {(r.row, r.col): r.text for r in D.first_table_cells(pages).collect()}
     assert cells[(1, 0)] == "AB" and cells[(1, 1)] == "Ash & Elm(part)" and cells[(2, 1)] == "été"
@@ -106,8 +110,8 @@ def test_first_html_table_cells(spark):
 
 def test_lookup_page_without_table_fails(spark):
     pages = spark.createDataFrame(
-        [(1, "https://postcodes.example.test/uk-postcode-areas.html", "<p>no table</p>")],
-        "page_id bigint, url string, html string",
+        [(1, "https://postcodes.example.test/uk-postcode-areas.html", dt.datetime(2025, 1, 1), "<p>no table</p>")],
+        "page_id bigint, url string, fetched_at timestamp, html string",
     )
     with pytest.raises(Exception):
         D.prepare_postcode_lookup(pages).collect()
@@ -133,3 +137,15 @@ def test_index_slice_rejects_reversed_range(spark):
     index = spark.createDataFrame([(dt.date(2005, 1, 1), "england")], "date date, region string")
     with pytest.raises(ValueError):
         D.slice_index(index, "2010-01-01", "2009-01-01")
+
+
+def test_latest_fetch_of_the_lookup_page_is_read(spark):
+    url = "https://postcodes.example.test/uk-postcode-areas.html"
+    table = "<table><tr><th>Postcode area</th><th>Postcode area name</th><th>Country</th></tr>{}</table>"
+    old = table.format("<tr><td>AB</td><td>x</td><td>Wales</td></tr>")
+    new = table.format("<tr><td>AB</td><td>x</td><td>Scotland</td></tr>")
+    pages = spark.createDataFrame(
+        [(1, url, dt.datetime(2024, 1, 1), old), (2, url, dt.datetime(2025, 1, 1), new)],
+        "page_id bigint, url string, fetched_at timestamp, html string",
+    )
+    assert [tuple(r) for r in D.prepare_postcode_lookup(pages).collect()] == [("ab", "scotland")]
