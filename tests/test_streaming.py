@@ -103,3 +103,29 @@ def test_streamed_benchmark_equals_batch_refresh(spark, odd, tmp_path):
     assert got == want
     detail = SU.latest_version(spark, paths.table("detail"), SU._DETAIL_SCHEMA)
     assert _rows(detail) == _rows(benchmark_from_sales(merged, index, lookup).detail.select(*detail.columns))
+
+
+def test_watermarked_weekly_counts_emit_closed_weeks(spark, odd, tmp_path):
+    from repsales.plans.benchmark import prepared_lookup
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(spark, odd, str(landing), _deliveries(spark, odd))
+    paths = SU.StreamPaths(f"{shared_dir(spark)}/test-streams/{uuid.uuid4().hex}")
+    lookup = prepared_lookup(spark, odd)
+    # One batch holds every line, so nothing is late; once the watermark
+    # reaches the latest transfer date, every week that ended by then is final.
+    SU.run_watermarked_registrations(spark, str(landing), lookup, paths, lateness="0 days", files_per_batch=1000)
+    streamed = SU.read_batches(
+        spark, paths.table("weekly"), "week_start date, region string, sales bigint, total_price bigint"
+    )
+    rows = SU.registration_rows(T.update_lines(spark, odd), lookup).dropDuplicates(["transaction_id"])
+    latest = rows.agg(F.max(F.col("transfer_date").cast("timestamp"))).first()[0]
+    weekly = rows.groupBy(F.window(F.col("transfer_date").cast("timestamp"), "7 days").alias("w"), "region").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("price").alias("total_price")
+    )
+    batch = weekly.where(F.col("w.end") <= F.lit(latest)).select(
+        F.col("w.start").cast("date").alias("week_start"), "region", "sales", "total_price"
+    )
+    assert _rows(streamed) == _rows(batch)
+    assert streamed.count() > 0
