@@ -320,3 +320,19 @@ scored AS (
 SELECT region, year(transfer_date) AS year, count(*) AS pairs, avg(log_return) AS mean_log_return,
   avg(predicted) AS mean_predicted, avg(log_return - predicted) AS mean_error
 FROM scored GROUP BY 1, 2"""
+
+HTML_FIRST_TABLES_SQL = r"""
+WITH first_tables AS (
+  SELECT page_id, regexp_extract(html, '(?is)(<table\b.*?</table\s*>)', 1) AS t FROM lookup_pages
+),
+table_rows AS (
+  SELECT page_id, r.row_text, r.row_no - 2 AS row_no
+  FROM first_tables, unnest(regexp_split_to_array(t, '(?i)<tr\b')) WITH ORDINALITY AS r(row_text, row_no)
+  WHERE t <> ''
+)
+SELECT page_id, CAST(row_no AS BIGINT) AS row, CAST(c.cell_no - 2 AS BIGINT) AS col,
+  trim(replace(replace(replace(replace(
+    regexp_replace(regexp_replace(regexp_replace(c.cell_text, '(?is)</t(r|able)\b.*$', ''), '^[^>]*>', ''), '<[^>]*>', '', 'g'),
+    '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&amp;', '&'), ' ' || chr(9) || chr(10) || chr(13)) AS text
+FROM table_rows, unnest(regexp_split_to_array(row_text, '(?i)<t[hd]\b')) WITH ORDINALITY AS c(cell_text, cell_no)
+WHERE row_no >= 0 AND c.cell_no >= 2"""

@@ -62,6 +62,7 @@ CASES = {
     "index_series_long": (index_reports.index_series_long, reports_sql.INDEX_SERIES_LONG_SQL),
     "index_rebased": (index_reports.index_rebased, reports_sql.INDEX_REBASED_SQL),
     "index_slice": (index_reports.index_slice, reports_sql.INDEX_SLICE_SQL),
+    "html_first_tables": (index_reports.html_first_tables, reports_sql.HTML_FIRST_TABLES_SQL),
     "sales_data_profile": (sales_reports.sales_data_profile, reports_sql.SALES_DATA_PROFILE_SQL),
     "address_variants": (sales_reports.address_variants, reports_sql.ADDRESS_VARIANTS_SQL),
     "indexed_value_estimate": (index_reports.indexed_value_estimate, reports_sql.INDEXED_VALUE_ESTIMATE_SQL),
@@ -96,3 +97,19 @@ ODD_CASES = ["sales_data_profile", "address_variants", "index_tracking_error", "
 def test_matches_sql_odd(spark, odd, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd), sql, odd)
+
+
+def test_sort_order_matches_sql(spark, sf001):
+    import pandas as pd
+
+    from compare import duckdb_rows, spark_rows
+
+    def keys(df):
+        out = []
+        for addr, date, tid in df[["full_address", "transfer_date", "transaction_id"]].itertuples(index=False):
+            out.append(tuple(None if pd.isna(x) else str(x)[:10] if x is date else str(x) for x in (addr, date, tid)))
+        return out
+
+    got = keys(spark_rows(benchmark.sort_sale_history(spark, sf001)))
+    want = keys(duckdb_rows(benchmark_sql.SORT_SALE_HISTORY_SQL, sf001))
+    assert got == want
