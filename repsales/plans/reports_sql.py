@@ -336,3 +336,35 @@ SELECT page_id, CAST(row_no AS BIGINT) AS row, CAST(c.cell_no - 2 AS BIGINT) AS
     '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&amp;', '&'), ' ' || chr(9) || chr(10) || chr(13)) AS text
 FROM table_rows, unnest(regexp_split_to_array(row_text, '(?i)<t[hd]\b')) WITH ORDINALITY AS c(cell_text, cell_no)
 WHERE row_no >= 0 AND c.cell_no >= 2"""
+
+# Records of every payload flattened with a recursive walk of the JSON text.
+JSON_PAYLOAD_RECORDS_SQL = r"""
+WITH RECURSIVE payload_lists AS (
+  SELECT payload_id,
+    CASE WHEN json_type(payload::JSON) = 'ARRAY' THEN payload::JSON
+    ELSE json_extract(payload::JSON, '$."' || list_filter(json_keys(payload::JSON), lambda k:
+           json_type(payload::JSON, '$."' || k || '"') = 'ARRAY'
+           AND json_array_length(payload::JSON, '$."' || k || '"') > 0
+           AND json_type(payload::JSON, '$."' || k || '"[0]') = 'OBJECT')[1] || '"') END AS recs
+  FROM hpi_payloads
+),
+records AS (
+  SELECT payload_id, CAST(r.i - 1 AS BIGINT) AS record, r.rec
+  FROM payload_lists, unnest(CAST(json_extract(recs, '$[*]') AS JSON[])) WITH ORDINALITY AS r(rec, i)
+),
+nodes(payload_id, record, key, path, v) AS (
+  SELECT payload_id, record, '', []::INTEGER[], rec FROM records
+  UNION ALL
+  SELECT n.payload_id, n.record, c.key, c.path, c.v
+  FROM nodes n, unnest(
+    CASE WHEN json_type(n.v) = 'OBJECT' THEN
+      list_transform(json_keys(n.v), lambda k, i: {'key': CASE WHEN n.key = '' THEN k ELSE n.key || '_' || k END,
+        'path': list_append(n.path, CAST(i AS INTEGER)),
+        'v': json_extract(n.v, '$."' || replace(k, '"', '\"') || '"')})
+    WHEN json_type(n.v) = 'ARRAY' AND json_array_length(n.v) = 1 THEN
+      [{'key': n.key, 'path': n.path, 'v': json_extract(n.v, '$[0]')}]
+    ELSE [] END) AS t(c)
+)
+SELECT payload_id, record, key, arg_max(CAST(v AS VARCHAR), path) AS value
+FROM nodes WHERE NOT (json_type(v) = 'OBJECT' OR (json_type(v) = 'ARRAY' AND json_array_length(v) = 1)) GROUP BY 1, 2, 3
+"""

@@ -113,3 +113,29 @@ def test_sort_order_matches_sql(spark, sf001):
     got = keys(spark_rows(benchmark.sort_sale_history(spark, sf001)))
     want = keys(duckdb_rows(benchmark_sql.SORT_SALE_HISTORY_SQL, sf001))
     assert got == want
+
+
+def test_json_payload_records_match_sql(spark, sf001):
+    """Values are compared as parsed JSON (36 and 36.0 are one value)."""
+    import json
+    from collections import Counter
+
+    from compare import duckdb_rows
+
+    def number_as_float(x):
+        if isinstance(x, bool) or x is None or isinstance(x, str):
+            return x
+        if isinstance(x, (int, float)):
+            return float(x)
+        if isinstance(x, list):
+            return [number_as_float(i) for i in x]
+        return {k: number_as_float(v) for k, v in x.items()}
+
+    def parsed(rows):
+        return Counter(
+            (int(p), int(r), k, json.dumps(number_as_float(json.loads(v)), sort_keys=True)) for p, r, k, v in rows
+        )
+
+    got = parsed(tuple(r) for r in index_reports.json_payload_records(spark, sf001).collect())
+    want = parsed(duckdb_rows(reports_sql.JSON_PAYLOAD_RECORDS_SQL, sf001).itertuples(index=False))
+    assert got == want
