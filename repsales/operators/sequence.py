@@ -18,9 +18,9 @@ sequenced in two levels:
    bound that does not grow with the data.  The last row of the previous
    chunk and the first row of the next chunk fill in the ends.
 
-The rows are shuffled once, on the chunk key; the in-chunk window and the
-chunk summary read that one exchange, and the chunk table is joined back on
-the same key, so the full rows are never shuffled again.
+The hot rows are stored once with their chunk key; the in-chunk window and
+the chunk summary (combined map-side) read the stored rows, and the chunk
+table is joined back on the chunk key the window already partitioned by.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repsales.session import materialize
+
 # An entity with at least this many rows is sequenced in chunks; smaller
 # ones with one plain window (one task holds at most this many rows).
 HOT_ENTITY_ROWS = 1_000_000
@@ -57,14 +59,17 @@ def _chunked_neighbours(
     leads = dict(leads or {})
     chunk = [entity, "__cd", "__cp"]
 
-    # One shuffle of the rows on the chunk key; both the in-chunk window and
-    # the chunk summary below read this same exchange.
-    rows = df.withColumns(
-        {
-            "__cd": F.coalesce(F.unix_date(F.col(date_col)), F.lit(_NULL_DAY)),
-            "__cp": F.coalesce(F.substring(F.col(id_col), 1, id_prefix), F.lit("")),
-        }
-    ).repartition(*chunk)
+    # The hot rows are read twice (in-chunk window, chunk summary), so they
+    # are stored once with their chunk key; this also cuts the lineage, so a
+    # lost executor re-reads stored rows instead of recomputing them.
+    rows = materialize(
+        df.withColumns(
+            {
+                "__cd": F.coalesce(F.unix_date(F.col(date_col)), F.lit(_NULL_DAY)),
+                "__cp": F.coalesce(F.substring(F.col(id_col), 1, id_prefix), F.lit("")),
+            }
+        )
+    )
     w_in = Window.partitionBy(*chunk).orderBy(
         F.col(date_col).asc_nulls_first(), F.col(id_col).asc_nulls_first()
     )
