@@ -77,3 +77,57 @@ def stream_registrations_watermarked(spark: SparkSession, data_dir: str) -> Data
     return SU.read_batches(
         spark, paths.table("weekly"), "week_start date, region string, sales bigint, total_price bigint"
     )
+
+
+def stream_update_ingest_from(
+    spark: SparkSession, data_dir: str, landing_dir: str, files_per_batch: int = 8
+) -> DataFrame:
+    """Merged history kept current from line files landing in ``landing_dir``."""
+    paths = stream_paths(spark, "update_ingest", landing_dir)
+    SU.run_update_ingest(spark, landing_dir, paths, files_per_batch, file_glob="*.parquet")
+    return SU.current_history(spark, T.sales(spark, data_dir), paths)
+
+
+def stream_discount_benchmark_from(
+    spark: SparkSession, data_dir: str, landing_dir: str, files_per_batch: int = 8
+) -> DataFrame:
+    """Regional benchmark kept current from line files landing in ``landing_dir``."""
+    paths = stream_paths(spark, "discount_benchmark", landing_dir)
+    SU.run_discount_benchmark(
+        spark,
+        landing_dir,
+        T.sales(spark, data_dir),
+        prepared_index(spark, data_dir),
+        prepared_lookup(spark, data_dir),
+        paths,
+        files_per_batch,
+        file_glob="*.parquet",
+    )
+    return SU.current_benchmark(spark, paths)
+
+
+def stream_monthly_registrations_from(
+    spark: SparkSession, data_dir: str, landing_dir: str, files_per_batch: int = 8
+) -> DataFrame:
+    """Monthly registrations from line files landing in ``landing_dir``."""
+    paths = stream_paths(spark, "monthly_registrations", landing_dir)
+    SU.run_monthly_registrations(
+        spark, landing_dir, prepared_lookup(spark, data_dir), paths, files_per_batch, file_glob="*.parquet"
+    )
+    return SU.latest_version(
+        spark, paths.table("registrations"), "month date, region string, sales bigint, total_price bigint"
+    )
+
+
+def stream_registrations_watermarked_from(
+    spark: SparkSession, data_dir: str, landing_dir: str, files_per_batch: int = 8
+) -> DataFrame:
+    """Watermarked weekly registrations from line files landing in ``landing_dir``."""
+    paths = stream_paths(spark, "registrations_watermarked", landing_dir)
+    SU.run_watermarked_registrations(
+        spark, landing_dir, prepared_lookup(spark, data_dir), paths, files_per_batch=files_per_batch,
+        file_glob="*.parquet",
+    )
+    return SU.read_batches(
+        spark, paths.table("weekly"), "week_start date, region string, sales bigint, total_price bigint"
+    )

@@ -80,13 +80,20 @@ def latest_version(spark: SparkSession, location: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(paths[-1])
 
 
-def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1, file_glob: str | None = None) -> DataFrame:
+def line_stream(
+    spark: SparkSession, source: str, files_per_batch: int = 1, file_glob: str | None = None
+) -> DataFrame:
     """Change-file lines as a stream over a folder of Parquet line files.
 
-    ``file_glob`` restricts the files of the folder that are read (for
-    instance one table stored beside others).
+    Files below sub-folders of ``source`` are found too (a landing folder may
+    hold one sub-folder per delivery); ``file_glob`` restricts the file names
+    that are read (for instance one table stored beside others).
     """
-    reader = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = (
+        spark.readStream.schema(LINES_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+    )
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
