@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from repsales.operators import updates as U
 from repsales.plans.benchmark import BenchmarkOptions, benchmark_from_sales, prepared_index, prepared_lookup
-from repsales.session import shared_dir, table_path
+from repsales.session import state_dir, table_path
 from repsales.sources import store
 from repsales.sources import tables as T
 
@@ -26,7 +26,7 @@ AS_OF = "2022-06-30 23:59:59"
 def _root(spark: SparkSession, data_dir: str) -> str:
     src = table_path(data_dir, "ppd_update_lines")
     src = src if "://" in src else os.path.abspath(src)
-    return f"{shared_dir(spark)}/updates/{hashlib.sha1(src.encode()).hexdigest()[:16]}"
+    return f"{state_dir(spark)}/updates/{hashlib.sha1(src.encode()).hexdigest()[:16]}"
 
 
 def ingested(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -90,6 +90,16 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+# Folder below the shared folder that holds this package's stored tables and
+# stream state; a new layout of those tables gets a new name.
+STATE_LAYOUT = "repsales-state-1"
+
+
+def state_dir(spark: SparkSession) -> str:
+    """Where prepared tables, change stores and stream state live."""
+    return f"{shared_dir(spark)}/{STATE_LAYOUT}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a raw table stored as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repsales.session import shared_dir
+from repsales.session import state_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -54,7 +54,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def prepared_location(spark: SparkSession, name: str, fingerprint: str, root: str | None = None) -> str:
     """Stable folder of a prepared table, keyed by what it was built from."""
     digest = hashlib.sha1(fingerprint.encode()).hexdigest()[:16]
-    base = (root or f"{shared_dir(spark)}/prepared").rstrip("/")
+    base = (root or f"{state_dir(spark)}/prepared").rstrip("/")
     return f"{base}/{name}-{digest}"
 
 

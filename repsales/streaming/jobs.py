@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repsales.plans.benchmark import prepared_index, prepared_lookup
-from repsales.session import shared_dir, table_path
+from repsales.session import state_dir, table_path
 from repsales.sources import tables as T
 from repsales.streaming import updates as SU
 
 
 def stream_paths(spark: SparkSession, job: str, source: str) -> SU.StreamPaths:
     src = source if "://" in source else os.path.abspath(source)
-    return SU.StreamPaths(f"{shared_dir(spark)}/streams/{job}-{hashlib.sha1(src.encode()).hexdigest()[:16]}")
+    return SU.StreamPaths(f"{state_dir(spark)}/streams/{job}-{hashlib.sha1(src.encode()).hexdigest()[:16]}")
 
 
 # The change-line table is read from its folder, restricted to its own file.
