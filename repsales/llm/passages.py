@@ -46,24 +46,31 @@ def _anchors(words: Words, phrase: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return sequences, np.where(whole, lowest, np.uint64(0)), whole
 
 
-def _runs(docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs of consecutive positions in one document begin, and their lengths."""
-    new = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + 1))) if len(docs) else np.zeros(0, int)
+def _runs(docs: np.ndarray, starts: np.ndarray, targets: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of consecutive positions in one document (and of one target) begin, and their lengths."""
+    if not len(docs):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    new = (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + 1)
+    if targets is not None:
+        new |= targets[1:] != targets[:-1]
+    new = np.append(0, np.flatnonzero(new) + 1)
     return new, np.diff(np.append(new, len(docs)))
 
 
-def _pack(targets: np.ndarray, settled: bool, hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """One row per target; positions as runs.  Settled rows carry no hashes."""
+def _pack(
+    targets: np.ndarray, docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """One row per target with its runs; without ``hashes`` (one per position) the runs are settled."""
     order = np.argsort(targets, kind="stable")
-    targets, hashes, docs, starts = targets[order], hashes[order], docs[order], starts[order]
+    if hashes is not None:
+        hashes = hashes[np.argsort(np.repeat(targets, lengths), kind="stable")]
+    targets, docs, starts, lengths = targets[order], docs[order], starts[order], lengths[order]
     cuts = np.append(np.flatnonzero(np.append(True, targets[1:] != targets[:-1])), len(targets)) if len(targets) else np.zeros(1, int)
-    rows = []
-    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        new, lengths = _runs(docs[a:b], starts[a:b])
-        rows.append((
-            int(targets[a]), settled, b"" if settled else hashes[a:b].tobytes(), docs[a:b][new].tobytes(),
-            starts[a:b][new].astype(np.int32).tobytes(), lengths.astype(np.int32).tobytes(),
-        ))
+    places = np.append(0, np.cumsum(lengths))
+    rows = [(
+        int(targets[a]), hashes is None, b"" if hashes is None else hashes[places[a] : places[b]].tobytes(),
+        docs[a:b].tobytes(), starts[a:b].astype(np.int32).tobytes(), lengths[a:b].astype(np.int32).tobytes(),
+    ) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     kinds = (pa.int32(), pa.bool_(), *[pa.binary()] * 4)
     columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
     return pa.RecordBatch.from_arrays(columns, ["target", "settled", "hashes", "docs", "starts", "lengths"])
@@ -109,11 +116,19 @@ def _exchange(packed: DataFrame, all_members: bool, partitions: int) -> DataFram
         order = np.lexsort((starts, docs))
         docs, starts = docs[order], starts[order]
         new, lengths = _runs(docs, starts)
-        yield _lists(*(np.concatenate(x) for x in zip(settled, (docs[new], starts[new], lengths), strict=True)))
+        docs, starts, lengths = (np.concatenate(x) for x in zip(settled, (docs[new], starts[new], lengths), strict=True))
+        yield _pack(_home(docs, partitions), docs, starts, lengths)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _lists(*_unpack(batches)[1])
+
+    dealt = lambda rows: rows.repartition(partitions, "target")
+    return dealt(dealt(packed).mapInArrow(match, PACKED)).mapInArrow(gather, RUNS)
 
-    return packed.repartition(partitions, "target").mapInArrow(match, RUNS).groupBy("doc_id").agg(
-        F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("lengths")).alias("lengths")
-    )
+
+def _home(docs: np.ndarray, partitions: int) -> np.ndarray:
+    """The target that gathers the runs of a document."""
+    return (mix(docs.view(np.uint64)) % np.uint64(partitions)).astype(np.int64)
 
 
 def _repeated(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, all_members: bool) -> np.ndarray:
@@ -136,12 +151,16 @@ def _merged(entries: list[list[np.ndarray]], all_members: bool, partitions: int)
     targets = (mix(targets) % np.uint64(partitions)).astype(np.int64)
     later = _repeated(hashes, docs, starts, False)
     settled = _repeated(hashes, docs, starts, True) if all_members else later
-    yield _pack(targets[~later], False, hashes[~later], docs[~later], starts[~later])
+    order = np.flatnonzero(~later)[np.argsort(targets[~later], kind="stable")]
+    new, lengths = _runs(docs[order], starts[order], targets[order])
+    first = order[new]
+    yield _pack(targets[first], docs[first], starts[first], lengths, hashes[order])
     if settled.any():
-        # Settled positions only pass through; a block of them goes to one target, in the order of the text.
+        # Settled positions only pass through, on their way to where their document's runs are gathered.
         order = np.lexsort((starts[settled], docs[settled]))
         docs, starts = docs[settled][order], starts[settled][order]
-        yield _pack(mix(docs.view(np.uint64)).astype(np.int64) % partitions, True, docs, docs, starts)
+        new, lengths = _runs(docs, starts)
+        yield _pack(_home(docs[new], partitions), docs[new], starts[new], lengths)
 
 
 def _send(entries: Iterator[list[np.ndarray]], all_members: bool, partitions: int) -> Iterator[pa.RecordBatch]:
