@@ -14,6 +14,8 @@ near copies don't meet in all their pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,6 +24,7 @@ from repsales.llm.tables import read, stored
 
 SIMILARITY = 0.8
 BUCKETS = 1 << 16  # words counted together by hash; a fixed size for any vocabulary
+BROADCAST_PAIRS = 1_000_000  # up to so many, the places of candidates go to the texts, else the texts are shuffled
 _ROUNDING = 1e-9
 
 
@@ -65,20 +68,46 @@ def distinct_lines(docs: DataFrame, rarity: bytes, similarity: float) -> DataFra
     )
 
 
-def _may_match(a: str, b: str, similarity: float) -> Column:
-    """Whether two lines that share a prefix word can be similar enough, by sizes, place of the word and parity."""
-    size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
+_LINE = ("doc_id", "line_no", "place", "size", "parity")
+
+
+def _entries(lines: DataFrame, name: str | None = None) -> DataFrame:
+    """One row per line and prefix word, the line's fields flat or in names with a prefix."""
+    rows = lines.select(F.posexplode("prefix").alias("place", "word"), "at.doc_id", "at.line_no", "size", "parity").select("word", *_LINE)
+    return rows.select("word", *(F.col(c).alias(f"{name}_{c}") for c in _LINE)) if name else rows
+
+
+def _may_match(field: Callable[[str, str], Column], similarity: float) -> Column:
+    """Whether line b is earlier than a and, by sizes, place of the shared word and parity, can be similar enough."""
+    size, other = field("a", "size"), field("b", "size")
+    later = (field("a", "doc_id") > field("b", "doc_id")) | (
+        (field("a", "doc_id") == field("b", "doc_id")) & (field("a", "line_no") > field("b", "line_no")))
     shared = (size + other) * (similarity / (1 + similarity)) - _ROUNDING
-    left = F.least(size - F.col(f"{a}.place"), other - F.col(f"{b}.place"))
-    differing = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
-    return (F.least(size, other) >= F.greatest(size, other) * similarity - _ROUNDING) & (left >= shared) & (
+    left = F.least(size - field("a", "place"), other - field("b", "place"))
+    differing = F.bit_count(field("a", "parity").bitwiseXOR(field("b", "parity")))
+    return later & (F.least(size, other) >= F.greatest(size, other) * similarity - _ROUNDING) & (left >= shared) & (
         differing <= size + other - 2 * shared + _ROUNDING)
 
 
+def _pairs(found: DataFrame, field: Callable[[str, str], Column]) -> DataFrame:
+    at = lambda name: F.struct(field(name, "doc_id").alias("doc_id"), field(name, "line_no").alias("line_no"))
+    return found.select(at("a").alias("later"), at("b").alias("earlier")).distinct()
+
+
+def _nested(name: str, column: str) -> Column:
+    return F.col(f"{name}.{column}")
+
+
+def _flat(name: str, column: str) -> Column:
+    return F.col(f"{name}_{column}")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Places ``at`` of the later lines of those pairs that are similar, read from the texts again."""
     places = pairs.select(F.explode(F.array("later", "earlier")).alias("at")).groupBy(F.col("at.doc_id").alias("wanted")).agg(
         F.collect_set("at.line_no").alias("numbers"))
+    if pairs.count() <= BROADCAST_PAIRS:
+        places = F.broadcast(places)
     picked = docs.join(places, F.col("doc_id") == F.col("wanted")).select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
     sets = picked.select("doc_id", F.explode(F.transform("numbers", lambda i: F.struct(i.alias("no"), F.get("lines", i).alias("line")))).alias("l")).select(
         F.struct("doc_id", F.col("l.no").alias("line_no")).alias("at"), words(F.col("l.line")).alias("words"))
@@ -96,17 +125,12 @@ def first_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     ``doc_id``, or a line before in the same text.
     """
     lines = stored(distinct_lines(docs, word_rarity(docs), similarity))
-    entries = lines.select("at", F.posexplode("prefix").alias("place", "word"), "size", "parity")
-    line = F.struct("at", "place", "size", "parity")
-    dealt = entries.select("word", line.alias("a"))
-    earliest = F.first("a").over(Window.partitionBy("word").orderBy("a"))
-    simple = dealt.withColumn("b", earliest).where((F.col("a.at") > F.col("b.at")) & _may_match("a", "b", similarity))
-    pairs = lambda found: found.select(F.col("a.at").alias("later"), F.col("b.at").alias("earlier")).distinct()
-    gone = stored(_verified(stored(pairs(simple)), docs, similarity))
-    open_lines = entries.join(gone, "at", "left_anti").select("word", line.alias("a"))
-    met = open_lines.join(dealt.withColumnRenamed("a", "b"), "word").where(
-        (F.col("a.at") > F.col("b.at")) & _may_match("a", "b", similarity))
-    also = _verified(stored(pairs(met)), docs, similarity)
+    earliest = F.first(F.struct(*_LINE)).over(Window.partitionBy("word").orderBy("doc_id", "line_no"))
+    simple = _entries(lines).withColumn("b", earliest).select(F.struct(*_LINE).alias("a"), "b").where(_may_match(_nested, similarity))
+    gone = stored(_verified(stored(_pairs(simple, _nested)), docs, similarity))
+    undecided = _entries(lines.join(gone, "at", "left_anti"), "a")
+    met = undecided.join(_entries(lines, "b"), "word").where(_may_match(_flat, similarity))
+    also = _verified(stored(_pairs(met, _flat)), docs, similarity)
     kept = lines.select("at").join(gone.union(also), "at", "left_anti")
     return kept.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list("at.line_no").alias("kept"))
 
