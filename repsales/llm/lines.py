@@ -110,10 +110,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
         places = F.broadcast(places)
     picked = docs.join(places, F.col("doc_id") == F.col("wanted")).select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
     sets = picked.select("doc_id", F.explode(F.transform("numbers", lambda i: F.struct(i.alias("no"), F.get("lines", i).alias("line")))).alias("l")).select(
-        F.struct("doc_id", F.col("l.no").alias("line_no")).alias("at"), words(F.col("l.line")).alias("words"))
-    one, two = sets.select(F.col("at").alias("later"), F.col("words").alias("a")), sets.select(F.col("at").alias("earlier"), F.col("words").alias("b"))
+        F.struct("doc_id", F.col("l.no").alias("line_no")).alias("at"), "l.line")
+    # The lines travel as text and are cut into words where they meet.
+    one, two = sets.select(F.col("at").alias("later"), F.col("line").alias("a")), sets.select(F.col("at").alias("earlier"), F.col("line").alias("b"))
+    met = pairs.join(one, "later").join(two, "earlier").select("later", words(F.col("a")).alias("a"), words(F.col("b")).alias("b"))
     shared = F.size(F.array_intersect("a", "b"))
-    return pairs.join(one, "later").join(two, "earlier").where(
+    return met.where(
         shared >= similarity * (F.size("a") + F.size("b") - shared) - _ROUNDING
     ).select(F.col("later").alias("at")).distinct()
 

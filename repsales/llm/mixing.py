@@ -33,17 +33,17 @@ def domain_labels(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", domain.alias("domain")).where("domain is not null").dropDuplicates(["doc_id"])
 
 
-def evidence(text: Column) -> Column:
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s"), "")
+
+
+def evidence(text: Column, words: Column) -> Column:
     """Distinct words of a text and its traits, each trait in steps."""
-    text = F.coalesce(text, F.lit(""))
-    words = F.array_distinct(F.split(F.lower(text), r"\s"))
+    distinct = F.array_distinct(words)
     size = F.greatest(F.length(text), F.lit(1))
-    without = lambda chars: (size - F.length(F.translate(text, chars, ""))) / size
-    grade = lambda name, share: F.concat(F.lit(f"\t{name}="), F.floor(F.least(share, F.lit(1.0)) * 20).cast("string"))
-    return F.concat(words, F.array(
-        grade("new words", F.size(words) * 6 / size), grade("marks", 4 * without("!#$%&*|")),
-        grade("capitals", without("ABCDEFGHIJKLMNOPQRSTUVWXYZ")),
-    ))
+    grade = lambda name, share: F.concat(F.lit(f"\t{name}="), F.coalesce(F.floor(F.least(share, F.lit(1.0)) * 20), F.lit(0)).cast("string"))
+    marks = (size - F.length(F.translate(text, "!#$%&*|", ""))) / size
+    return F.concat(distinct, F.array(grade("new words", F.size(distinct) * 6 / size), grade("marks", 4 * marks)))
 
 
 @dataclass
@@ -59,12 +59,12 @@ class DomainModel:
         logs = prior = F.array(*map(F.lit, self.prior))
         if self.weights:
             table = F.create_map(*(x for k, v in self.weights.items() for x in (F.lit(k), F.array(*map(F.lit, v)))))
-            known = F.array_intersect(evidence(F.col("text")), F.array(*map(F.lit, self.weights)))
+            known = F.array_intersect(evidence(F.col("text"), F.col("mix_words")), F.array(*map(F.lit, self.weights)))
             logs = F.aggregate(known, prior, lambda sums, e: F.zip_with(sums, F.element_at(table, e), lambda a, b: a + b))
         over = lambda log: F.aggregate("mix_domains", F.lit(0.0), lambda total, other: total + F.exp(other - log))
-        words = F.filter(F.split(F.coalesce("text", F.lit("")), r"\s"), lambda w: w != "")
         return (
-            docs.withColumns({"mix_tokens": F.size(words), "mix_domains": logs})
+            docs.withColumn("mix_words", _words(F.col("text")))
+            .withColumns({"mix_tokens": F.size("mix_words"), "mix_domains": logs}).drop("mix_words")
             .withColumn("mix_domains", F.transform("mix_domains", lambda log: 1 / over(log)))
         )
 
@@ -76,7 +76,7 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = MAX_TRAI
     their id.  Without any there is one domain, ``all``.
     """
     picked = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    seen = stored(docs.select("doc_id", "text").join(picked, "doc_id").select("domain", evidence(F.col("text")).alias("evidence")))
+    seen = stored(docs.select("doc_id", "text").join(picked, "doc_id").select("domain", evidence(F.col("text"), _words(F.col("text"))).alias("evidence")))
     sizes = {r["domain"]: r["count"] for r in seen.groupBy("domain").count().orderBy("domain").collect()}
     if not sizes:
         return DomainModel(["all"], [0.0], {})
@@ -118,26 +118,27 @@ def fit_rates(measured: DataFrame, targets: list[float], steps: int = STEPS) ->
     return rate, reached.tolist()
 
 
-def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
+def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None, texts: bool = True) -> DataFrame:
     """The documents with ``mix_tokens``, ``mix_domains`` (probability by domain) and ``mix_rate``.
 
     A rate of 1.5 means that a document should be seen one and a half times on
     average.  Targets are shares of the corpus's tokens, which keeps its size;
-    domains that no labelled document has, or without a target, are left out of
-    the sum or get nothing.  Null and empty texts have no tokens; they keep the
-    rate of their probabilities.  Columns of these names are replaced.
+    a domain without a target gets nothing, and one that no labelled document
+    has is left out.  Null and empty texts have no tokens; they get the rate
+    of their probabilities.  Columns of these names are replaced.  Without
+    ``texts`` the result lacks the column ``text`` and every text is read once.
     """
     model = learn_domains(docs, domain_labels(labels))
     docs = docs.drop("mix_tokens", "mix_domains", "mix_rate")
-    measured = stored(model.measure(docs).select("mix_tokens", "mix_domains"))
+    measured = stored(model.measure(docs).select("mix_tokens", "mix_domains") if texts else model.measure(docs).drop("text"))
     total = measured.agg(F.sum("mix_tokens")).first()[0] or 0
     wanted = np.array([(targets or TARGETS).get(d, 0.0) for d in model.domains]) if model.weights else np.array(np.exp(model.prior))
     rate, _ = fit_rates(measured, (wanted / max(wanted.sum(), 1e-12) * total).tolist())
     named = F.map_from_arrays(F.array(*map(F.lit, model.domains)), F.col("mix_domains"))
-    return model.measure(docs).withColumn("mix_rate", rate).withColumn("mix_domains", named)
+    return (model.measure(docs) if texts else measured).withColumn("mix_rate", rate).withColumn("mix_domains", named)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate of every document, and its probability of being clean, toxic or of low quality."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return mix_to_targets(docs, read(spark, data_dir, "labels")).drop("text")
+    return mix_to_targets(docs, read(spark, data_dir, "labels"), texts=False)
