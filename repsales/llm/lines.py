@@ -25,6 +25,9 @@ from repsales.llm.tables import read, stored
 SIMILARITY = 0.8
 BUCKETS = 1 << 16  # words counted together by hash; a fixed size for any vocabulary
 BROADCAST_PAIRS = 1_000_000  # up to so many, the places of candidates go to the texts, else the texts are shuffled
+LONG_LINE = 100  # words from which 64 bits of parity say little; such lines have a bitmap of 256 bits as well
+_WIDE_PARITY = """transform(sequence(0, 3), part -> aggregate(
+    keys, 0L, (bits, k) -> if((k >> 6) & 3 = part, bits ^ shiftleft(1L, cast(k & 63 as int)), bits)))"""
 _ROUNDING = 1e-9
 
 
@@ -61,10 +64,10 @@ def distinct_lines(docs: DataFrame, rarity: bytes, similarity: float) -> DataFra
         sets.select(
             "at", F.xxhash64("keys").alias("digest"), F.hash("keys").alias("second"), F.size("keys").alias("size"),
             F.expr("aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, cast(k & 63 as int)))").alias("parity"),
-            F.slice("keys", F.lit(1), shorter).alias("prefix"),
+            F.when(F.size("keys") >= LONG_LINE, F.expr(_WIDE_PARITY)).alias("wide"), F.slice("keys", F.lit(1), shorter).alias("prefix"),
         )
-        .groupBy("digest", "second", "size", "parity", "prefix").agg(F.min("at").alias("at"))
-        .select("at", "size", "parity", "prefix")
+        .groupBy("digest", "second", "size", "parity", "wide", "prefix").agg(F.min("at").alias("at"))
+        .select("at", "size", "parity", "wide", "prefix")
     )
 
 
@@ -102,6 +105,14 @@ def _flat(name: str, column: str) -> Column:
     return F.col(f"{name}_{column}")
 
 
+def _likely(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Drop the pairs of long lines that their wide parity bitmaps rule out, before any text is fetched."""
+    one, two = (lines.select(F.col("at").alias(at), F.col("size").alias(f"{at}_size"), F.col("wide").alias(f"{at}_wide")) for at in ("later", "earlier"))
+    differing = F.aggregate(F.zip_with("later_wide", "earlier_wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, m: n + m)
+    most = (F.col("later_size") + F.col("earlier_size")) * ((1 - similarity) / (1 + similarity)) + _ROUNDING
+    return pairs.join(one, "later").join(two, "earlier").where(F.coalesce(differing <= most, F.lit(True))).select("later", "earlier")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Places ``at`` of the later lines of those pairs that are similar, read from the texts again."""
     places = pairs.select(F.explode(F.array("later", "earlier")).alias("at")).groupBy(F.col("at.doc_id").alias("wanted")).agg(
@@ -129,10 +140,10 @@ def first_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     lines = stored(distinct_lines(docs, word_rarity(docs), similarity))
     earliest = F.first(F.struct(*_LINE)).over(Window.partitionBy("word").orderBy("doc_id", "line_no"))
     simple = _entries(lines).withColumn("b", earliest).select(F.struct(*_LINE).alias("a"), "b").where(_may_match(_nested, similarity))
-    gone = stored(_verified(stored(_pairs(simple, _nested)), docs, similarity))
+    gone = stored(_verified(stored(_likely(_pairs(simple, _nested), lines, similarity)), docs, similarity))
     undecided = _entries(lines.join(gone, "at", "left_anti"), "a")
     met = undecided.join(_entries(lines, "b"), "word").where(_may_match(_flat, similarity))
-    also = _verified(stored(_pairs(met, _flat)), docs, similarity)
+    also = _verified(stored(_likely(_pairs(met, _flat), lines, similarity)), docs, similarity)
     kept = lines.select("at").join(gone.union(also), "at", "left_anti")
     return kept.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list("at.line_no").alias("kept"))
 
