@@ -8,20 +8,14 @@ decoded and surrounding white space trimmed.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named character references decoded in cell text (the XML five plus the
-# non-breaking space); numeric references (&#NNN; and &#xHH;) are decoded for
-# any code point.
-NAMED_ENTITIES = {
-    "&amp;": "&",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&apos;": "'",
-    "&nbsp;": "\u00a0",
-}
+# Named character references decoded in cell text, all of HTML 4 and the
+# apostrophe; numeric references (&#NNN; and &#xHH;) are decoded for any code point.
+NAMED_ENTITIES = {f"&{name};": chr(code) for name, code in name2codepoint.items()} | {"&apos;": "'"}
 
 _TOKEN = r"(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]*;|[^&]+|&)"
 
@@ -49,6 +43,7 @@ def row_cells(row: Column) -> Column:
 def decode_entities(text: Column) -> Column:
     """Decode character references in one pass (so '&amp;lt;' gives '&lt;')."""
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 1)
+    named = F.map_from_arrays(F.array(*map(F.lit, NAMED_ENTITIES)), F.array(*map(F.lit, NAMED_ENTITIES.values())))
 
     def one(t: Column) -> Column:
         body = F.regexp_extract(t, r"^&#([xX]?)([0-9a-fA-F]+);$", 2)
@@ -56,9 +51,7 @@ def decode_entities(text: Column) -> Column:
         code = F.when(is_hex, F.conv(body, 16, 10)).otherwise(body).cast("long")
         as_char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
         expr = F.when(t.rlike(r"^&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});$") & (code <= 0x10FFFF), as_char)
-        for name, value in NAMED_ENTITIES.items():
-            expr = expr.when(t == name, F.lit(value))
-        return expr.otherwise(t)
+        return expr.otherwise(F.when(t.startswith("&"), F.coalesce(F.try_element_at(named, t), t)).otherwise(t))
 
     return F.array_join(F.transform(tokens, one), "")
 

@@ -119,20 +119,19 @@ def prepare_postcode_lookup(pages: DataFrame, url: str = LOOKUP_URL) -> DataFram
 
     The first row names the columns (lower-cased, spaces to '_'); later rows
     are areas.  Values are lower-cased; the area name column is dropped.
-    Fails when the page has no table.  Of several fetches of the page, the
+    Fails when the page is absent or has no table.  Of several fetches of the page, the
     latest is read.
     """
     # When the page was fetched more than once, the latest fetch is read.
     latest = (
         pages.where(F.col("url") == url)
-        .groupBy("url")
         .agg(F.max_by(F.struct("page_id", "html"), F.struct("fetched_at", "page_id")).alias("p"))
-        .select("p.page_id", "p.html")
+        .select(F.coalesce("p.page_id", F.lit(-1)).alias("page_id"), "p.html")
     )
     page = latest.select(
         "page_id",
         F.when(html.first_table("html").isNotNull(), F.col("html"))
-        .otherwise(F.raise_error(F.lit(f"lookup page {url} holds no table")))
+        .otherwise(F.raise_error(F.lit(f"lookup page {url} is absent or holds no table")))
         .alias("html"),
     )
     cells = first_table_cells(page)

@@ -52,11 +52,12 @@ def update_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _batches_key(spark: SparkSession, data_dir: str) -> str:
     root = _root(spark, data_dir)
     names = [p.rsplit("/", 1)[-1] for p in store.finished_batches(spark, f"{root}/changes")]
-    return "|".join([table_path(data_dir, "ppd_transactions"), *names])
+    base = table_path(data_dir, "ppd_transactions")
+    return "|".join([base, store.content_key(spark, base), *names])
 
 
 def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base history with every stored change applied, written once per set of changes."""
+    """The base history with every stored change applied, written once per base table and set of changes."""
     changes, _ = ingested(spark, data_dir)
     return store.materialize_once(
         spark,

@@ -42,6 +42,13 @@ def finished_attempt(spark: SparkSession, location: str) -> str | None:
     return None
 
 
+def content_key(spark: SparkSession, path: str) -> str:
+    """Names, lengths and modification times of a table's files: another key once the table changes."""
+    fs, hpath = _fs(spark, path)
+    files = sorted((str(s.getPath().getName()), s.getLen(), s.getModificationTime()) for s in fs.listStatus(hpath))
+    return ";".join(f"{name}:{size}:{changed}" for name, size, changed in files)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a table as Parquet to a new folder."""
     df.write.mode("errorifexists").parquet(path)

@@ -346,7 +346,7 @@ def run_watermarked_registrations(
     files_per_batch: int = 1,
     file_glob: str | None = None,
 ) -> None:
-    """New sales per transfer week and region with bounded state.
+    """New sales per transfer week (from Monday) and region with bounded state.
 
     The event time is the transfer date; a line whose transfer date is older
     than the latest transfer date seen minus ``lateness`` is dropped, and a
@@ -357,7 +357,7 @@ def run_watermarked_registrations(
         "event_time", lateness
     )
     distinct = rows.dropDuplicatesWithinWatermark(["transaction_id"])
-    weekly = distinct.groupBy(F.window("event_time", "7 days").alias("w"), "region").agg(
+    weekly = distinct.groupBy(F.window("event_time", "7 days", startTime="4 days").alias("w"), "region").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("price").alias("total_price")
     )
     out = weekly.select(F.col("w.start").cast("date").alias("week_start"), "region", "sales", "total_price")

@@ -121,7 +121,7 @@ def test_watermarked_weekly_counts_emit_closed_weeks(spark, odd, tmp_path):
     )
     rows = SU.registration_rows(T.update_lines(spark, odd), lookup).dropDuplicates(["transaction_id"])
     latest = rows.agg(F.max(F.col("transfer_date").cast("timestamp"))).first()[0]
-    weekly = rows.groupBy(F.window(F.col("transfer_date").cast("timestamp"), "7 days").alias("w"), "region").agg(
+    weekly = rows.groupBy(F.struct(F.date_trunc("week", "transfer_date").alias("start"), (F.date_trunc("week", "transfer_date") + F.expr("interval 7 days")).alias("end")).alias("w"), "region").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("price").alias("total_price")
     )
     batch = weekly.where(F.col("w.end") <= F.lit(latest)).select(
