@@ -2,20 +2,18 @@
 
 A line is the set of its words.  Words are ordered by rarity, and two sets with
 a Jaccard similarity of 0.8 share a word among the rarest fifth or so of each,
-so only those prefixes are joined.  The word's position, the sizes and a parity
-bitmap of the sets bound how alike two lines can be; pairs that pass are compared
-word by word.  Equal lines are joined once.
+so only those prefixes are joined.  The word's position, the sizes, a parity bitmap of the sets and
+what else their prefixes share bound how alike two lines can be; pairs that pass
+are compared word by word.  Equal lines are joined once.
 
 Most repeated lines are near copies of one early line.  A first round compares
-each line with the earliest one of each of its prefix words, and a second one
+each line with the earliest one of each of its rarest words, and a second one
 compares only lines still undecided with all earlier lines, so large groups of
 near copies don't meet in all their pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,93 +22,99 @@ from repsales.llm.tables import read, stored
 
 SIMILARITY = 0.8
 BUCKETS = 1 << 16  # words counted together by hash; a fixed size for any vocabulary
+FIRST_WORDS = 4  # rarest words by which the first round looks for an earlier line
 BROADCAST_PAIRS = 1_000_000  # up to so many, the places of candidates go to the texts, else the texts are shuffled
-LONG_LINE = 100  # words from which 64 bits of parity say little; such lines have a bitmap of 256 bits as well
-_WIDE_PARITY = """transform(sequence(0, 3), part -> aggregate(
-    keys, 0L, (bits, k) -> if((k >> 6) & 3 = part, bits ^ shiftleft(1L, cast(k & 63 as int)), bits)))"""
+_GAPS = "\t\r\f\x0b"
+_PARITY = "aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, cast(k & 63L as int)))"
 _ROUNDING = 1e-9
 
 
-def words(line: Column) -> Column:
-    """Distinct words of a line."""
-    return F.array_remove(F.array_distinct(F.split(line, r"[ \t\r\f\x0B]")), "")
+def _spaced(text: Column) -> Column:
+    """The text with a space for every other gap within a line; most texts have none and are not rewritten."""
+    other = F.lit(False)
+    for gap in _GAPS:
+        other = other | F.contains(text, F.lit(gap))
+    return F.when(other, F.translate(text, _GAPS, " " * len(_GAPS))).otherwise(text)
 
 
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
+def words(line: Column) -> Column:
+    """Distinct words of a line whose gaps are spaces."""
+    return F.array_remove(F.array_distinct(F.split(line, " ")), "")
+
 
+def word_rarity(docs: DataFrame) -> Column:
+    """Array with, for each bucket of words, how often they occur in all texts, as a step of a logarithmic scale.
 
-def word_rarity(docs: DataFrame) -> bytes:
-    """For each bucket of words, how often they occur in all texts, as a step of a logarithmic scale."""
-    counts = docs.select(F.explode(F.split("text", r"\s")).alias("word")).groupBy(_bucket(F.col("word")).alias("bucket")).count()
-    scale = bytearray(BUCKETS)
+    The step stands in the highest byte, over the bits of a word's hash.
+    """
+    counts = docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy(
+        F.xxhash64("word").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket")).count()
+    scale = [0] * BUCKETS
     for row in counts.select("bucket", F.least(F.lit(127), (3 * F.log2("count")).cast("int")).alias("step")).collect():
-        scale[row["bucket"]] = row["step"]
-    return bytes(scale)
+        scale[row["bucket"]] = row["step"] << 56
+    return F.split(F.lit(",".join(map(str, scale))), ",").cast("array<long>")
 
 
-def distinct_lines(docs: DataFrame, rarity: bytes, similarity: float) -> DataFrame:
+def distinct_lines(docs: DataFrame, rarity: Column, similarity: float) -> DataFrame:
     """First place (``at``) of every distinct set of words with its ``size``, ``parity`` bitmap and ``prefix``.
 
     Words stand as numbers that sort by rarity: the bucket's step, then a hash.
     """
-    step = lambda w: F.ascii(F.substring(F.lit(rarity), _bucket(w) + 1, F.lit(1)).cast("string")).cast("long")
-    number = lambda w: F.shiftleft(step(w), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 8))
-    keys = F.sort_array(F.transform(words(F.col("line")), number))
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    sets = lines.select(F.struct("doc_id", "line_no").alias("at"), keys.alias("keys")).where(F.size("keys") > 0)
-    shorter = F.size("keys") - F.ceil(F.size("keys") * similarity - _ROUNDING).cast("int") + 1
+    number = lambda h: F.coalesce(rarity[h.bitwiseAND(BUCKETS - 1)], F.lit(0)).bitwiseOR(F.shiftrightunsigned(h, 8))
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    keys = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), number))
+    lines = docs.select("doc_id", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line"))
+    sets = lines.where(F.trim("line") != "").select(F.struct("doc_id", "line_no").alias("at"), keys.alias("keys"))
+    size = F.size("keys")
+    prefix = size - F.ceil(size * similarity - _ROUNDING).cast("int") + 1
     return (
         sets.select(
-            "at", F.xxhash64("keys").alias("digest"), F.hash("keys").alias("second"), F.size("keys").alias("size"),
-            F.expr("aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, cast(k & 63 as int)))").alias("parity"),
-            F.when(F.size("keys") >= LONG_LINE, F.expr(_WIDE_PARITY)).alias("wide"), F.slice("keys", F.lit(1), shorter).alias("prefix"),
+            "at", F.xxhash64("keys").alias("digest"), F.hash("keys").alias("second"), size.alias("size"),
+            F.expr(_PARITY).alias("parity"), F.slice("keys", F.lit(1), prefix).alias("prefix"),
         )
-        .groupBy("digest", "second", "size", "parity", "wide", "prefix").agg(F.min("at").alias("at"))
-        .select("at", "size", "parity", "wide", "prefix")
+        .groupBy("digest", "second", "size", "parity", "prefix").agg(F.min("at").alias("at"))
+        .select("at", "size", "parity", "prefix")
     )
 
 
 _LINE = ("doc_id", "line_no", "place", "size", "parity")
 
 
-def _entries(lines: DataFrame, name: str | None = None) -> DataFrame:
-    """One row per line and prefix word, the line's fields flat or in names with a prefix."""
-    rows = lines.select(F.posexplode("prefix").alias("place", "word"), "at.doc_id", "at.line_no", "size", "parity").select("word", *_LINE)
-    return rows.select("word", *(F.col(c).alias(f"{name}_{c}") for c in _LINE)) if name else rows
+def _entries(lines: DataFrame, name: str) -> DataFrame:
+    """One row per line and prefix word, the line's fields named ``name``_field."""
+    rows = lines.select(F.posexplode("prefix").alias("place", "word"), "at.doc_id", "at.line_no", "size", "parity")
+    return rows.select(F.shiftright("word", 32).cast("int").alias("word"), *(F.col(c).alias(f"{name}_{c}") for c in _LINE))
 
 
-def _may_match(field: Callable[[str, str], Column], similarity: float) -> Column:
-    """Whether line b is earlier than a and, by sizes, place of the shared word and parity, can be similar enough."""
-    size, other = field("a", "size"), field("b", "size")
-    later = (field("a", "doc_id") > field("b", "doc_id")) | (
-        (field("a", "doc_id") == field("b", "doc_id")) & (field("a", "line_no") > field("b", "line_no")))
-    shared = (size + other) * (similarity / (1 + similarity)) - _ROUNDING
-    left = F.least(size - field("a", "place"), other - field("b", "place"))
-    differing = F.bit_count(field("a", "parity").bitwiseXOR(field("b", "parity")))
-    return later & (F.least(size, other) >= F.greatest(size, other) * similarity - _ROUNDING) & (left >= shared) & (
-        differing <= size + other - 2 * shared + _ROUNDING)
+def _after(one: str, two: str) -> Column:
+    """Whether line ``one`` stands after line ``two``."""
+    doc, other = F.col(f"{one}_doc_id"), F.col(f"{two}_doc_id")
+    return (doc > other) | ((doc == other) & (F.col(f"{one}_line_no") > F.col(f"{two}_line_no")))
 
 
-def _pairs(found: DataFrame, field: Callable[[str, str], Column]) -> DataFrame:
-    at = lambda name: F.struct(field(name, "doc_id").alias("doc_id"), field(name, "line_no").alias("line_no"))
-    return found.select(at("a").alias("later"), at("b").alias("earlier")).distinct()
-
-
-def _nested(name: str, column: str) -> Column:
-    return F.col(f"{name}.{column}")
-
+def _may_match(similarity: float) -> Column:
+    """Whether lines a and b can be similar enough by sizes, place of the shared word and parity."""
+    size, other = F.col("a_size"), F.col("b_size")
+    shared = (size + other) * (similarity / (1 + similarity)) - _ROUNDING
+    left = F.least(size - F.col("a_place"), other - F.col("b_place"))
+    differing = F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity")))
+    return (F.least(size, other) >= F.greatest(size, other) * similarity - _ROUNDING) & (left >= shared) & (
+        differing <= size + other - 2 * shared + _ROUNDING)
 
-def _flat(name: str, column: str) -> Column:
-    return F.col(f"{name}_{column}")
 
+def _likely(found: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``later``, ``earlier`` of lines a and b whose prefixes don't differ in too many words.
 
-def _likely(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Drop the pairs of long lines that their wide parity bitmaps rule out, before any text is fetched."""
-    one, two = (lines.select(F.col("at").alias(at), F.col("size").alias(f"{at}_size"), F.col("wide").alias(f"{at}_wide")) for at in ("later", "earlier"))
-    differing = F.aggregate(F.zip_with("later_wide", "earlier_wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, m: n + m)
+    Up to the lower of their last words, both prefixes are complete.
+    """
+    at = lambda name: F.struct(F.col(f"{name}_doc_id").alias("doc_id"), F.col(f"{name}_line_no").alias("line_no"))
+    pairs = found.select(at("a").alias("later"), at("b").alias("earlier")).distinct()
+    one, two = (lines.select(F.col("at").alias(at), F.col("size").alias(f"{at}_size"), F.col("prefix").alias(f"{at}_prefix")) for at in ("later", "earlier"))
+    last = F.least(F.element_at("later_prefix", -1), F.element_at("earlier_prefix", -1))
+    known = lambda prefix: F.size(F.filter(prefix, lambda word: word <= last))
+    differing = known("later_prefix") + known("earlier_prefix") - 2 * F.size(F.array_intersect("later_prefix", "earlier_prefix"))
     most = (F.col("later_size") + F.col("earlier_size")) * ((1 - similarity) / (1 + similarity)) + _ROUNDING
-    return pairs.join(one, "later").join(two, "earlier").where(F.coalesce(differing <= most, F.lit(True))).select("later", "earlier")
+    return stored(pairs.join(one, "later").join(two, "earlier").where(differing <= most).select("later", "earlier"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -119,7 +123,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
         F.collect_set("at.line_no").alias("numbers"))
     if pairs.count() <= BROADCAST_PAIRS:
         places = F.broadcast(places)
-    picked = docs.join(places, F.col("doc_id") == F.col("wanted")).select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
+    picked = docs.join(places, F.col("doc_id") == F.col("wanted")).select("doc_id", "numbers", F.split(_spaced(F.col("text")), "\n").alias("lines"))
     sets = picked.select("doc_id", F.explode(F.transform("numbers", lambda i: F.struct(i.alias("no"), F.get("lines", i).alias("line")))).alias("l")).select(
         F.struct("doc_id", F.col("l.no").alias("line_no")).alias("at"), "l.line")
     # The lines travel as text and are cut into words where they meet.
@@ -138,12 +142,13 @@ def first_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     ``doc_id``, or a line before in the same text.
     """
     lines = stored(distinct_lines(docs, word_rarity(docs), similarity))
-    earliest = F.first(F.struct(*_LINE)).over(Window.partitionBy("word").orderBy("doc_id", "line_no"))
-    simple = _entries(lines).withColumn("b", earliest).select(F.struct(*_LINE).alias("a"), "b").where(_may_match(_nested, similarity))
-    gone = stored(_verified(stored(_likely(_pairs(simple, _nested), lines, similarity)), docs, similarity))
-    undecided = _entries(lines.join(gone, "at", "left_anti"), "a")
-    met = undecided.join(_entries(lines, "b"), "word").where(_may_match(_flat, similarity))
-    also = _verified(stored(_likely(_pairs(met, _flat), lines, similarity)), docs, similarity)
+    by_word = Window.partitionBy("word").orderBy("a_doc_id", "a_line_no")
+    rarest = _entries(lines.withColumn("prefix", F.slice("prefix", 1, FIRST_WORDS)), "a")
+    simple = rarest.select("*", *(F.first(f"a_{c}").over(by_word).alias(f"b_{c}") for c in _LINE)).where(_after("a", "b") & _may_match(similarity))
+    gone = stored(_verified(_likely(simple, lines, similarity), docs, similarity))
+    undecided = lines.join(gone, "at", "left_anti")
+    met = _entries(undecided, "a").join(_entries(lines, "b"), "word").where(_after("a", "b") & _may_match(similarity))
+    also = _verified(_likely(met, lines, similarity), docs, similarity)
     kept = lines.select("at").join(gone.union(also), "at", "left_anti")
     return kept.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list("at.line_no").alias("kept"))
 
@@ -158,14 +163,15 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     kept = first_lines(texts, similarity).select(F.col("doc_id").alias("kept_doc"), "kept")
     lines = F.split("text", "\n")
-    stays = F.filter(lines, lambda line, i: (F.size(words(line)) == 0) | F.array_contains(F.coalesce("kept", F.array().cast("array<int>")), i))
-    joined = docs.drop("lines_removed").join(kept, F.col("doc_id") == F.col("kept_doc"), "left").withColumn("kept_lines", stays)
-    columns = [c for c in docs.columns if c not in ("text", "lines_removed")]
+    empty = F.filter(F.transform(lines, lambda line, i: F.when(F.btrim(line, F.lit(" " + _GAPS)) == "", i)), lambda i: i.isNotNull())
+    numbers = F.sort_array(F.array_union(F.coalesce("kept", F.array().cast("array<int>")), empty))
+    joined = docs.drop("lines_removed").join(kept, F.col("doc_id") == F.col("kept_doc"), "left").withColumn("numbers", numbers)
+    # The one-element array binds the lines, so the text is split once and not for each number.
+    left = F.transform(F.array(lines), lambda bound: F.array_join(F.transform("numbers", lambda n: F.get(bound, n)), "\n"))[0]
     decided = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
     return joined.select(*[
-        F.when(decided, F.array_join("kept_lines", "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
-        for c in docs.columns if c in columns or c == "text"
-    ], F.when(decided, F.size(lines) - F.size("kept_lines")).otherwise(0).alias("lines_removed"))
+        F.when(decided, left).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_removed"
+    ], F.when(decided, F.size(lines) - F.size("numbers")).otherwise(0).alias("lines_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
