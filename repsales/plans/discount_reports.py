@@ -67,6 +67,13 @@ def discount_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def discount_benchmark_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean positive discount per region and tenure of the forced sale, to compare leasehold with freehold."""
+    return _positive(spark, data_dir).groupBy("region", F.lower("tenure").alias("tenure")).agg(
+        *_means(F.avg("fsd_conservative").alias("fsd_conservative"))
+    )
+
+
 def discount_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean positive discount per region, property type and new-build flag."""
     return _positive(spark, data_dir).groupBy("region", "property_type", "new_build").agg(

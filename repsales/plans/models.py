@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from repsales.operators import discount as X
 from repsales.operators import regression as RG
 from repsales.operators import sales as S
-from repsales.plans.benchmark import prepared_lookup, run_benchmark
+from repsales.plans.benchmark import prepared_lookup, repeat_sale_candidates
 from repsales.session import materialize
 from repsales.sources import tables as T
 
@@ -49,14 +49,9 @@ def repeat_sales_index_weighted(spark: SparkSession, data_dir: str) -> DataFrame
     return RG.weighted_repeat_sales_index(repeat_sale_pairs_by_region(spark, data_dir))
 
 
-def hedonic_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated sales with a price above the minimum, a date and their attributes."""
-    sales = X.add_region(S.distinct_sales(T.sales(spark, data_dir)), prepared_lookup(spark, data_dir))
-    return sales.where(
-        (F.col("price") > MIN_PRICE) & F.col("transfer_date").isNotNull()
-    ).withColumns(
+def _with_attributes(sales: DataFrame) -> DataFrame:
+    return sales.withColumns(
         {
-            "log_price": F.log(F.col("price").cast("double")),
             "month": F.date_format("transfer_date", "yyyy-MM"),
             "new_build": F.coalesce(F.col("new_build").cast("string"), F.lit("unknown")),
             "property_type": F.coalesce(F.col("property_type"), F.lit("unknown")),
@@ -65,6 +60,14 @@ def hedonic_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hedonic_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated standard sales with a price above the minimum, a date and their attributes."""
+    sales = X.add_region(S.distinct_sales(T.sales(spark, data_dir)), prepared_lookup(spark, data_dir))
+    return _with_attributes(
+        sales.where((F.col("ppd_category") == "a") & (F.col("price") > MIN_PRICE) & F.col("transfer_date").isNotNull())
+    ).withColumn("log_price", F.log(F.col("price").cast("double")))
+
+
 def hedonic_pipeline() -> Pipeline:
     """One-hot attributes and a least-squares fit of log price (normal equations)."""
     indexers = [
@@ -81,24 +84,17 @@ def hedonic_pipeline() -> Pipeline:
 
 
 def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected price of each forced-sale leg from a hedonic model fitted on all sales.
+    """Expected price of each forced-sale leg from a hedonic model fitted on standard sales.
 
-    Returns one row per pair of the benchmark detail with the observed price,
-    the model's expected price and the discount against it.
+    Returns one row per forced sale among the repeat-sale candidates, whatever
+    its region and year, with the observed price, the model's expected price
+    and the discount against it.
     """
     # Fitting reads the training rows once per stage, so they are stored first.
     training = materialize(hedonic_training_rows(spark, data_dir).select("log_price", *HEDONIC_FEATURES))
     model = hedonic_pipeline().fit(training)
-    detail = run_benchmark(spark, data_dir).detail
-    b_legs = detail.withColumns(
-        {
-            "month": F.date_format("transfer_date", "yyyy-MM"),
-            "new_build": F.coalesce(F.col("new_build").cast("string"), F.lit("unknown")),
-            "property_type": F.coalesce(F.col("property_type"), F.lit("unknown")),
-            "tenure": F.coalesce(F.col("tenure"), F.lit("unknown")),
-        }
-    )
-    scored = model.transform(b_legs)
+    forced = repeat_sale_candidates(spark, data_dir).where(F.col("ppd_category") == "b")
+    scored = model.transform(_with_attributes(X.add_region(forced, prepared_lookup(spark, data_dir))))
     return scored.select(
         "transaction_id",
         "region",

@@ -55,12 +55,13 @@ def _write_batch(df: DataFrame, location: str, batch_id: int) -> None:
     store.write_table(df, f"{location}/batch-{batch_id:012d}-{uuid.uuid4().hex}")
 
 
-def _first_per_batch(spark: SparkSession, location: str) -> list[str]:
+def _first_per_batch(spark: SparkSession, location: str, before: int | None = None) -> list[str]:
     chosen: dict[str, str] = {}
     for path in store.finished_batches(spark, location):
         name = path.rsplit("/", 1)[-1]
         bid = name.split("-")[1] if name.startswith("batch-") else name
-        chosen.setdefault(bid, path)
+        if before is None or int(bid) < before:
+            chosen.setdefault(bid, path)
     return [chosen[k] for k in sorted(chosen)]
 
 
@@ -72,9 +73,9 @@ def read_batches(spark: SparkSession, location: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def latest_version(spark: SparkSession, location: str, schema) -> DataFrame:
-    """The newest applied version of a table rewritten after each batch."""
-    paths = _first_per_batch(spark, location)
+def latest_version(spark: SparkSession, location: str, schema, before: int | None = None) -> DataFrame:
+    """The newest applied version of a table rewritten after each batch (of batches ``before`` that id)."""
+    paths = _first_per_batch(spark, location, before)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(paths[-1])
@@ -262,16 +263,17 @@ def run_discount_benchmark(
         parsed = U.parse_update_lines(batch)
         changes = U.valid_changes(parsed)
         _write_batch(U.quarantined_lines(parsed), paths.table("quarantine"), batch_id)
-        previous = latest_version(spark, paths.table("latest"), _LATEST_SCHEMA)
+        # A batch that stopped half way runs again; what it wrote then is not its previous state.
+        previous = latest_version(spark, paths.table("latest"), _LATEST_SCHEMA, before=batch_id)
         fresh = _latest_of(changes)
         merged = _merge_latest(previous, fresh)
         _write_batch(merged, paths.table("latest"), batch_id)
         latest = latest_version(spark, paths.table("latest"), _LATEST_SCHEMA)
-        if not _first_per_batch(spark, paths.table("detail")):
+        if not _first_per_batch(spark, paths.table("detail"), before=batch_id):
             history = apply_latest(base, latest.drop("__order")).select(*C.SALE_COLUMNS)
             detail = benchmark_from_sales(history, index, lookup, BenchmarkOptions()).detail
         else:
-            old = latest_version(spark, paths.table("detail"), _DETAIL_SCHEMA)
+            old = latest_version(spark, paths.table("detail"), _DETAIL_SCHEMA, before=batch_id)
             touched = touched_addresses(base, previous, fresh)
             history = history_at(base, latest, touched)
             redone = benchmark_from_sales(history, index, lookup, BenchmarkOptions()).detail

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from repsales.operators import regression as RG
 from repsales.plans import models
+from repsales.plans.benchmark import discount_benchmark, repeat_sale_candidates
+from repsales.plans.discount_reports import discount_benchmark_by_tenure
 
 
 def _q(n):
@@ -72,3 +74,21 @@ def test_hedonic_model_beats_the_mean_on_held_out_sales(spark, sf001):
         F.avg(F.pow(F.lit(mean) - F.col("log_price"), 2)).alias("mean"),
     ).first()
     assert err.model < err.mean
+
+
+def test_forced_sales_are_priced_from_standard_sales_only(spark, sf001):
+    priced = models.hedonic_price_model(spark, sf001)
+    forced = repeat_sale_candidates(spark, sf001).where("ppd_category = 'b'")
+    trained = models.hedonic_training_rows(spark, sf001)
+    assert priced.count() == forced.count() > 0
+    assert priced.where("expected_price is null or expected_price <= 0").count() == 0
+    assert priced.join(trained, "transaction_id", "left_semi").count() == 0
+
+
+def test_discounts_by_tenure_average_to_the_benchmark(spark, sf001):
+    sums = {}
+    for r in discount_benchmark_by_tenure(spark, sf001).collect():
+        pairs, total = sums.get(r.region, (0, 0.0))
+        sums[r.region] = (pairs + r.pairs, total + r.pairs * r.fsd)
+    want = {r.region: r.fsd for r in discount_benchmark(spark, sf001).collect()}
+    assert {k: total / pairs for k, (pairs, total) in sums.items()} == pytest.approx(want)

@@ -5,6 +5,7 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from repsales.operators import updates as U
@@ -82,7 +83,7 @@ def test_streamed_registrations_count_each_id_once(spark, odd, tmp_path):
     assert _rows(streamed.select("month", "region", "sales", "total_price")) == _rows(batch)
 
 
-def test_streamed_benchmark_equals_batch_refresh(spark, odd, tmp_path):
+def test_streamed_benchmark_equals_batch_refresh(spark, odd, tmp_path, monkeypatch):
     from repsales.plans.benchmark import benchmark_from_sales, prepared_index, prepared_lookup
 
     landing = tmp_path / "landing"
@@ -94,6 +95,18 @@ def test_streamed_benchmark_equals_batch_refresh(spark, odd, tmp_path):
     _land(spark, odd, str(landing), deliveries[:cut])
     SU.run_discount_benchmark(spark, str(landing), T.sales(spark, odd), index, lookup, paths, files_per_batch=12)
     _land(spark, odd, str(landing), deliveries[cut:] + deliveries[:1], start=cut)
+    # The next batch stops once before its pairs are stored, and runs again.
+    write = SU._write_batch
+
+    def stop_at_detail(df, location, batch_id):
+        if location.endswith("/detail"):
+            raise RuntimeError("stopped")
+        write(df, location, batch_id)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(SU, "_write_batch", stop_at_detail)
+        with pytest.raises(Exception, match="stopped"):
+            SU.run_discount_benchmark(spark, str(landing), T.sales(spark, odd), index, lookup, paths, files_per_batch=20)
     SU.run_discount_benchmark(spark, str(landing), T.sales(spark, odd), index, lookup, paths, files_per_batch=20)
     streamed = SU.current_benchmark(spark, paths)
     merged = U.merge_changes(T.sales(spark, odd), U.valid_changes(U.parse_update_lines(T.update_lines(spark, odd))))
