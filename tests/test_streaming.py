@@ -6,6 +6,7 @@ import uuid
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from repsales.operators import updates as U
@@ -96,17 +97,19 @@ def test_streamed_benchmark_equals_batch_refresh(spark, odd, tmp_path, monkeypat
     SU.run_discount_benchmark(spark, str(landing), T.sales(spark, odd), index, lookup, paths, files_per_batch=12)
     _land(spark, odd, str(landing), deliveries[cut:] + deliveries[:1], start=cut)
     # The next batch stops once before its pairs are stored, and runs again.
-    write = SU._write_batch
+    write, stopped = SU._write_batch, []
 
     def stop_at_detail(df, location, batch_id):
         if location.endswith("/detail"):
+            stopped.append(batch_id)
             raise RuntimeError("stopped")
         write(df, location, batch_id)
 
     with monkeypatch.context() as patch:
         patch.setattr(SU, "_write_batch", stop_at_detail)
-        with pytest.raises(Exception, match="stopped"):
+        with pytest.raises(StreamingQueryException):
             SU.run_discount_benchmark(spark, str(landing), T.sales(spark, odd), index, lookup, paths, files_per_batch=20)
+    assert stopped
     SU.run_discount_benchmark(spark, str(landing), T.sales(spark, odd), index, lookup, paths, files_per_batch=20)
     streamed = SU.current_benchmark(spark, paths)
     merged = U.merge_changes(T.sales(spark, odd), U.valid_changes(U.parse_update_lines(T.update_lines(spark, odd))))
@@ -142,3 +145,11 @@ def test_watermarked_weekly_counts_emit_closed_weeks(spark, odd, tmp_path):
     )
     assert _rows(streamed) == _rows(batch)
     assert streamed.count() > 0
+
+
+def test_state_before_a_batch_leaves_out_what_that_batch_wrote(spark):
+    location = f"{shared_dir(spark)}/test-streams/{uuid.uuid4().hex}/latest"
+    for batch_id in (0, 1, 2):
+        SU._write_batch(spark.createDataFrame([(batch_id,)], "written int"), location, batch_id)
+    newest = lambda **k: [r.written for r in SU.latest_version(spark, location, "written int", **k).collect()]
+    assert (newest(), newest(before=2), newest(before=0)) == ([2], [1], [])
