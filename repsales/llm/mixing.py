@@ -37,9 +37,8 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s"), "")
 
 
-def evidence(text: Column, words: Column) -> Column:
+def evidence(text: Column, distinct: Column) -> Column:
     """Distinct words of a text and its traits, each trait in steps."""
-    distinct = F.array_distinct(words)
     size = F.greatest(F.length(text), F.lit(1))
     grade = lambda name, share: F.concat(F.lit(f"\t{name}="), F.coalesce(F.floor(F.least(share, F.lit(1.0)) * 20), F.lit(0)).cast("string"))
     marks = (size - F.length(F.translate(text, "!#$%&*|", ""))) / size
@@ -48,7 +47,10 @@ def evidence(text: Column, words: Column) -> Column:
 
 @dataclass
 class DomainModel:
-    """Log-probability of each domain, and what each piece of evidence adds to it."""
+    """Log-probability of each domain, and what each piece of evidence adds to it.
+
+    A lookup in ``weights`` goes through them in order, so frequent evidence comes first.
+    """
 
     domains: list[str]
     prior: list[float]
@@ -59,12 +61,12 @@ class DomainModel:
         logs = prior = F.array(*map(F.lit, self.prior))
         if self.weights:
             table = F.create_map(*(x for k, v in self.weights.items() for x in (F.lit(k), F.array(*map(F.lit, v)))))
-            known = F.array_intersect(evidence(F.col("text"), F.col("mix_words")), F.array(*map(F.lit, self.weights)))
+            known = F.array_intersect(F.array(*map(F.lit, self.weights)), evidence(F.col("text"), F.col("mix_distinct")))
             logs = F.aggregate(known, prior, lambda sums, e: F.zip_with(sums, F.element_at(table, e), lambda a, b: a + b))
         over = lambda log: F.aggregate("mix_domains", F.lit(0.0), lambda total, other: total + F.exp(other - log))
         return (
-            docs.withColumn("mix_words", _words(F.col("text")))
-            .withColumns({"mix_tokens": F.size("mix_words"), "mix_domains": logs}).drop("mix_words")
+            docs.withColumn("mix_words", _words(F.col("text"))).withColumn("mix_distinct", F.array_distinct("mix_words"))
+            .withColumns({"mix_tokens": F.size("mix_words"), "mix_domains": logs}).drop("mix_words", "mix_distinct")
             .withColumn("mix_domains", F.transform("mix_domains", lambda log: 1 / over(log)))
         )
 
@@ -76,7 +78,7 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = MAX_TRAI
     their id.  Without any there is one domain, ``all``.
     """
     picked = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    seen = stored(docs.select("doc_id", "text").join(picked, "doc_id").select("domain", evidence(F.col("text"), _words(F.col("text"))).alias("evidence")))
+    seen = stored(docs.select("doc_id", "text").join(picked, "doc_id").select("domain", evidence(F.col("text"), F.array_distinct(_words(F.col("text")))).alias("evidence")))
     sizes = {r["domain"]: r["count"] for r in seen.groupBy("domain").count().orderBy("domain").collect()}
     if not sizes:
         return DomainModel(["all"], [0.0], {})
@@ -89,8 +91,9 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = MAX_TRAI
     spread = sum((n * share[d] * F.abs(F.log(share[d] / mean)) for d, n in sizes.items()), F.lit(0.0))
     best = (
         counts.where(everywhere >= MIN_DOCUMENTS).withColumn("spread", spread).orderBy(F.desc("spread"), "e").limit(EVIDENCE)
-        .select("e", F.array(*(F.log(share[d] / mean) for d in domains)).alias("weights")).collect()
+        .select("e", everywhere.alias("seen"), F.array(*(F.log(share[d] / mean) for d in domains)).alias("weights")).collect()
     )
+    best.sort(key=lambda row: -row["seen"])
     return DomainModel(domains, [float(np.log(n / total)) for n in sizes.values()], {r["e"]: r["weights"] for r in best})
 
 
