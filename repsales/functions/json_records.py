@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Deepest nesting that flattening follows before it gives up with an error.
-MAX_DEPTH = 10
+# A JSON string, quotes included; possessive, so that long strings need no deep stack.
+_STRING = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def _kind(v: Column) -> Column:
@@ -68,6 +68,21 @@ def explode_records(df: DataFrame, payload_col: str, keep: list[str]) -> DataFra
     ).withColumn("record", F.col("record").cast("long"))
 
 
+def nesting(text: Column) -> Column:
+    """How deep the objects and lists of a JSON text are nested; 0 for a plain value."""
+    brackets = F.regexp_replace(F.regexp_replace(text, _STRING, ""), r"[^{}\[\]]+", "")
+    step = lambda mark: F.when(mark.isin("{", "["), 1).when(mark.isin("}", "]"), -1).otherwise(0)
+    return F.aggregate(
+        F.split(brackets, ""),
+        F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+        lambda depth, mark: F.struct(
+            (depth["now"] + step(mark)).alias("now"),
+            F.greatest(depth["most"], depth["now"] + step(mark)).alias("most"),
+        ),
+        lambda depth: depth["most"],
+    )
+
+
 def flatten_records(records: DataFrame, keep: list[str], record_json: str = "record_json") -> DataFrame:
     """Flatten each record into rows of (key, value) with ``keep`` columns carried.
 
@@ -75,7 +90,11 @@ def flatten_records(records: DataFrame, keep: list[str], record_json: str = "rec
     (repeatedly), other lists stay whole, empty objects vanish, and when two
     paths give one key the later in text order wins.  ``value`` is a variant;
     ``value_json`` its JSON text.
+
+    A first job finds the deepest record, and the plan then follows just as
+    many levels.
     """
+    deepest = records.agg(F.max(nesting(F.col(record_json)))).first()[0] or 0
     state = records.select(
         *keep,
         F.lit("").alias("key"),
@@ -91,7 +110,7 @@ def flatten_records(records: DataFrame, keep: list[str], record_json: str = "rec
         ),
     )
     node = "struct<key:string,path:array<int>,raw:string,v:variant,done:boolean>"
-    for _ in range(MAX_DEPTH):
+    for _ in range(deepest + 1):
         kind = _kind(F.col("v"))
         raw_members = F.from_json(F.col("raw"), "map<string,string>")
         var_members = F.from_json(F.col("raw"), "map<string,variant>")
@@ -127,11 +146,5 @@ def flatten_records(records: DataFrame, keep: list[str], record_json: str = "rec
             .cast(f"array<{node}>")
         )
         state = state.select(*keep, F.explode(step).alias("n")).select(*keep, "n.*")
-    state = state.withColumn(
-        "v",
-        F.when(F.col("done"), F.col("v")).otherwise(
-            F.raise_error(F.lit("record nested too deeply to flatten")).cast("variant")
-        ),
-    )
     latest = state.groupBy(*keep, "key").agg(F.max_by(F.col("v"), F.col("path")).alias("value"))
     return latest.withColumn("value_json", F.to_json(F.col("value")))

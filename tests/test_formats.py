@@ -87,6 +87,19 @@ def test_flatten_record(spark):
     assert got == {(0, "a_b"): "1", (0, "one_x"): "1", (0, "two"): "[1,2]", (0, "e"): "[]", (1, "a_b"): "2"}
 
 
+def test_flatten_follows_any_depth(spark):
+    text = r'"brackets }]{[ and \" stay text"'
+    for level in reversed(range(30)):
+        text = f'{{"k{level}":{text}}}'
+    df = _payloads(spark, f"[{text}]", '[{"flat":[[[7]]]}]', "[{}]")
+    flat = flatten_records(explode_records(df, "payload", ["payload_id"]), ["payload_id", "record"]).collect()
+    got = {(r.payload_id, r.key): r.value_json for r in flat}
+    assert got == {
+        (0, "_".join(f"k{level}" for level in range(30))): r'"brackets }]{[ and \" stay text"',
+        (1, "flat"): "7",
+    }
+
+
 def test_first_html_table_cells(spark):
     html = (
         "<p>intro<br><table class='t'>\n<tr><th>Postcode area</th><th>Postcode area name</th><th>Country</th></tr>"
