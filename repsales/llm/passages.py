@@ -179,6 +179,7 @@ def repeated_phrases(docs: DataFrame, phrase: int = PHRASE_WORDS) -> DataFrame:
     """``doc_id`` with ``starts`` and ``lengths`` of the runs of word positions whose phrase starts earlier.
 
     Earlier is a smaller ``doc_id``, or a position before in the same document.
+    Every row needs a ``doc_id`` of its own.
     """
     partitions = shuffle_partitions(docs.sparkSession)
     texts = docs.select("doc_id", "text")
@@ -229,8 +230,9 @@ def remove_repeated_passages(docs: DataFrame, phrase: int = PHRASE_WORDS) -> Dat
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept``: the words left, joined by one space.
 
     A word goes if it lies in a run of ``phrase`` words that also starts
-    earlier.  Null and empty texts have no words; repeated document ids are not
-    supported, as the order of occurrence needs them apart.
+    earlier.  Null and empty texts have no words.  Repeated document ids are not
+    supported, as the order of occurrence needs them apart.  Rows without an id have no place in the order: they keep all
+    words, and nothing is removed because of them.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,7 +260,12 @@ def remove_repeated_passages(docs: DataFrame, phrase: int = PHRASE_WORDS) -> Dat
             )
 
     texts = docs.select("doc_id", "text")
-    return _with_runs(texts, repeated_phrases(docs, phrase)).mapInArrow(
+    rows = texts.where("doc_id is not null").withColumn("row_id", F.col("doc_id"))
+    runs = repeated_phrases(rows.select(F.col("row_id").alias("doc_id"), "text"), phrase).withColumnRenamed("doc_id", "row_id")
+    found = rows.join(runs.hint("shuffle_hash"), "row_id", "left").select("doc_id", "text", "starts", "lengths")
+    nothing = F.lit(None).cast("array<int>")
+    unordered = texts.where("doc_id is null").select("doc_id", "text", nothing.alias("starts"), nothing.alias("lengths"))
+    return found.union(unordered).mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept string"
     )
 

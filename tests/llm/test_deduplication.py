@@ -40,6 +40,15 @@ def test_passages_match_a_scan_in_order(documents, seed):
     assert found == expected
 
 
+def test_passages_without_an_id_stay_and_do_not_disturb_others(documents):
+    shared = " ".join(f"s{i}" for i in range(30))
+    rows = [(1, f"a {shared}"), (None, f"b  {shared}"), (2, f"c {shared}"), (None, None), (3, f"{shared} d")]
+    found = passages.remove_repeated_passages(documents(rows).coalesce(1)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (1, 31, 0, f"a {shared}"), (2, 31, 30, "c"), (3, 31, 30, "d"), (None, 31, 0, f"b {shared}"), (None, 0, 0, ""),
+    ], key=str)
+
+
 def test_lines_match_a_scan_in_order(documents):
     rows = _texts(3)
     near = " ".join(f"n{i}" for i in range(20))
