@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repsales.llm.tables import read, shuffle_partitions
+from repsales.llm.tables import read, shuffle_partitions, with_row_ids
 from repsales.llm.words import IS_SPACE, Words, mix, running, text_chunks
 
 PHRASE_WORDS = 20
@@ -230,8 +230,9 @@ def remove_repeated_passages(docs: DataFrame, phrase: int = PHRASE_WORDS) -> Dat
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept``: the words left, joined by one space.
 
     A word goes if it lies in a run of ``phrase`` words that also starts
-    earlier.  Null and empty texts have no words.  Repeated document ids are not
-    supported, as the order of occurrence needs them apart.  Rows without an id have no place in the order: they keep all
+    earlier.  Null and empty texts have no words.  Rows with the same id follow
+    each other in the order of their texts, so of a row that occurs twice one
+    copy stays.  Rows without an id have no place in the order: they keep all
     words, and nothing is removed because of them.
     """
 
@@ -260,7 +261,7 @@ def remove_repeated_passages(docs: DataFrame, phrase: int = PHRASE_WORDS) -> Dat
             )
 
     texts = docs.select("doc_id", "text")
-    rows = texts.where("doc_id is not null").withColumn("row_id", F.col("doc_id"))
+    rows = with_row_ids(texts.where("doc_id is not null"))
     runs = repeated_phrases(rows.select(F.col("row_id").alias("doc_id"), "text"), phrase).withColumnRenamed("doc_id", "row_id")
     found = rows.join(runs.hint("shuffle_hash"), "row_id", "left").select("doc_id", "text", "starts", "lengths")
     nothing = F.lit(None).cast("array<int>")

@@ -49,6 +49,15 @@ def test_passages_without_an_id_stay_and_do_not_disturb_others(documents):
     ], key=str)
 
 
+def test_one_copy_of_a_repeated_row_keeps_its_passages(documents):
+    one, two = (" ".join(f"{c}{i}" for i in range(25)) for c in "xy")
+    rows = [(4, one), (4, one), (4, two), (5, f"{two} end"), (4, one), (6, "few words"), (6, "few words")]
+    found = passages.remove_repeated_passages(documents(rows)).collect()
+    assert sorted(map(tuple, found)) == sorted([
+        (4, 25, 0, one), (4, 25, 25, ""), (4, 25, 25, ""), (4, 25, 0, two), (5, 26, 25, "end"), (6, 2, 0, "few words"), (6, 2, 0, "few words"),
+    ])
+
+
 def test_lines_match_a_scan_in_order(documents):
     rows = _texts(3)
     near = " ".join(f"n{i}" for i in range(20))
