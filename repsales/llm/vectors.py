@@ -26,6 +26,7 @@ NEAREST = 6  # pivots of each vector
 CELL = 4096  # vectors of one pivot compared in one task; larger cells are dealt out in pairs of parts
 CONFIDENCE = 4.0  # standard errors of an estimate beyond which a pair is left out
 BLOCK = 1024
+HELD = 1 << 20  # links of a cell held before they are folded into its groups
 
 
 def rotation(dimensions: int) -> np.ndarray:
@@ -41,6 +42,21 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def apart(pivots: np.ndarray, cosine: float) -> np.ndarray:
+    """The unit vectors of which no two reach this cosine; of those that do, the first stays."""
+    kept = np.zeros((0, pivots.shape[1]), pivots.dtype)
+    for at in range(0, len(pivots), BLOCK):
+        block = pivots[at : at + BLOCK]
+        if len(kept):
+            block = block[(block @ kept.T).max(1) < cosine]
+        near, free = block @ block.T >= cosine, np.ones(len(block), bool)
+        for i in range(len(block)):
+            if free[i]:
+                free[i + 1 :] &= ~near[i, i + 1 :]
+        kept = np.concatenate([kept, block[free]])
+    return kept
+
+
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sign bits of the rotated unit vectors, and each vector's inner product with what its bits stand for."""
     turned = unit(vectors) @ rotation(vectors.shape[1])
@@ -92,7 +108,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     )
     wanted = min(MAX_PIVOTS, max(NEAREST, total // PER_PIVOT))
     sample = classes.orderBy(F.xxhash64("id"), "id").limit(wanted).select("embedding").toArrow()["embedding"]
-    pivots = spark.sparkContext.broadcast(unit(_matrix(sample)).astype(np.float32) if len(sample) else None)
+    # Twice the squared distance that linked vectors may have.
+    pivots = spark.sparkContext.broadcast(apart(unit(_matrix(sample)).astype(np.float32), 2 * cosine - 1) if len(sample) else None)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +146,12 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
         left = np.flatnonzero(part == low)
         right = left if low == high else np.flatnonzero(part == high)
-        links, ends = np.zeros(len(ids), np.int64), []
+        links, root, ends, held = np.zeros(len(ids), np.int64), np.arange(len(ids)), [], 0
+
+        def folded() -> np.ndarray:
+            a, b = (np.concatenate(x) for x in zip((np.arange(len(ids)), root), *ends, strict=True))
+            return star_links(a, b, len(ids))
+
         for i, j in close_vectors(_matrix(rows["embedding"]), codes, rows["factor"].to_numpy(), left, right, cosine):
             # A pair that shares several pivots counts at the first of them.
             shared = np.where((cells[i][:, :, None] == cells[j][:, None, :]).any(2), cells[i], np.iinfo(np.int32).max).min(1)
@@ -137,8 +159,10 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
             ends.append((i, j))
-        a, b = (np.concatenate(x) for x in zip(*ends, strict=True)) if ends else (np.zeros(0, int), np.zeros(0, int))
-        root = star_links(a, b, len(ids))
+            held += len(i)
+            if held >= HELD:
+                root, ends, held = folded(), [], 0
+        root = folded()
         some = links > 0
         return pa.table({"id": ids[some], "links": links[some], "root": ids[root][some]})
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from repsales.llm import lines, passages, simhash, vectors
@@ -126,6 +127,18 @@ def test_vectors_link_as_all_cosines_do(spark):
     assert all(found[1000 + i]["n_links"] == 0 and found[1000 + i]["component_id"] == 1000 + i for i in range(len(odd)))
 
 
+def test_a_large_group_of_distinct_near_copies_keeps_its_links(spark):
+    rng = np.random.default_rng(8)
+    centre, others = rng.standard_normal(64), rng.standard_normal((2_000, 64))
+    x = np.concatenate([centre + 0.3 * rng.standard_normal((10_000, 64)), others]).astype(np.float32)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x), pa.list_(pa.float32()))}))
+    found = vectors.link_vectors(table).toPandas().sort_values("vec_id")
+    exact = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (exact @ exact.T >= 0.9).sum(1) - 1
+    assert links.sum() > 10_000_000
+    assert found["n_links"].sum() >= 0.999 * links.sum()
+
+
 def test_empty_tables(documents, spark):
     none = documents([])
     assert passages.remove_repeated_passages(none).count() == 0
