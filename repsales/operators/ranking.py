@@ -27,19 +27,20 @@ def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
 
 
 def value_positions(
-    df: DataFrame, group_cols: list[str], value_col: str, bucket: Column | None = None
+    df: DataFrame, group_cols: list[str], value_col: str, bucket: Column | None = None, weight: Column | None = None
 ) -> DataFrame:
     """Per group and distinct non-null value: ``n`` rows holding it, ``below`` rows smaller, ``total``.
 
     ``bucket`` must be a monotone non-decreasing function of the value; the
     default splits doubles into a bounded number of log-scaled buckets.
+    ``weight`` counts a row that many times (default: once).
     """
     # The distinct values are read twice below (bucket totals, then values
     # within buckets), so they are stored once.
     counts = materialize(
         df.where(F.col(value_col).isNotNull())
         .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg((F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("n"))
         .withColumn("__b", bucket if bucket is not None else descending_bucket(value_col))
     )
     per_bucket = counts.groupBy(*group_cols, "__b").agg(F.sum("n").alias("__bn"))
@@ -62,9 +63,11 @@ def value_positions(
     )
 
 
-def exact_median(df: DataFrame, group_cols: list[str], value_col: str, bucket: Column | None = None) -> DataFrame:
+def exact_median(
+    df: DataFrame, group_cols: list[str], value_col: str, bucket: Column | None = None, weight: Column | None = None
+) -> DataFrame:
     """Per group: ``count`` and the middle value (mean of the two middle values for an even count)."""
-    pos = value_positions(df, group_cols, value_col, bucket)
+    pos = value_positions(df, group_cols, value_col, bucket, weight)
     lo = F.floor((F.col("total") + 1) / 2)
     hi = F.floor(F.col("total") / 2) + 1
     covers = lambda p: (F.col("below") < p) & (p <= F.col("below") + F.col("n"))

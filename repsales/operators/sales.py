@@ -21,13 +21,14 @@ HISTORY_COLUMNS = C.SALE_COLUMNS + [
 ]
 
 
-def clean_sales(raw: DataFrame, strip_ids: bool = True) -> DataFrame:
+def clean_sales(raw: DataFrame, strip_ids: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Normalise raw sale rows (one output row per input row).
 
     Braces are stripped from the id (unless ``strip_ids`` is false because
     the ids are clean already), eleven text fields are lower-cased, property
     codes become labels, the new-build code a boolean, the transfer date a
-    date, and ``full_address`` joins the address parts.
+    date, and ``full_address`` joins the address parts.  ``keep`` names further
+    columns of ``raw`` to carry along.
     """
     cleaned = {c: F.lower(F.col(c)) for c in C.LOWERCASED_FIELDS}
     if strip_ids:
@@ -41,7 +42,7 @@ def clean_sales(raw: DataFrame, strip_ids: bool = True) -> DataFrame:
             "price": F.col("price").cast("long"),
         }
     )
-    return df.select(*C.SALE_COLUMNS).withColumn("full_address", C.address_key())
+    return df.select(*C.SALE_COLUMNS, *keep).withColumn("full_address", C.address_key())
 
 
 def sequence_sales(
@@ -149,15 +150,13 @@ def sort_sale_history(cleaned: DataFrame) -> DataFrame:
 def deduplicate_sales(raw: DataFrame) -> DataFrame:
     """One row per cleaned sale id with the raw fields and ``copies``, the rows seen.
 
-    Copies of a sale are identical apart from the braces of the id, so any
-    copy's fields stand for all; the aggregation combines copies map-side
-    before the shuffle, so a heavily repeated sale never lands whole in one task.
+    Copies of a sale are identical apart from the braces of the id, so they are
+    grouped by all their fields: counting is all that is left to aggregate,
+    which Spark does by hashing, without a sort, and map-side before the
+    shuffle, so a heavily repeated sale never lands whole in one task.
     """
     keyed = raw.withColumn("transaction_id", C.strip_id_braces("transaction_id"))
-    others = [c for c in C.SALE_COLUMNS if c != "transaction_id"]
-    return keyed.groupBy("transaction_id").agg(
-        *[F.any_value(F.col(c)).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
-    ).select(*C.SALE_COLUMNS, "copies")
+    return keyed.groupBy(*C.SALE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def distinct_sales(raw: DataFrame) -> DataFrame:

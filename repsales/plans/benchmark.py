@@ -90,8 +90,17 @@ def benchmark_from_sales(
 
     Fails before building any result when a dimension repeats a join key.
     """
+    return benchmark_from_cleaned(S.clean_sales(raw_sales), index, lookup, options)
+
+
+def benchmark_from_cleaned(
+    cleaned: DataFrame,
+    index: DataFrame,
+    lookup: DataFrame,
+    options: BenchmarkOptions = BenchmarkOptions(),
+) -> BenchmarkResult:
+    """As :func:`benchmark_from_sales`, from cleaned sales; those of one ``full_address`` form a history."""
     X.assert_unique_dimension_keys(lookup, index)
-    cleaned = S.clean_sales(raw_sales)
     hot = S.hot_addresses(cleaned)
     history = S.sequence_sales(cleaned, previous_id=options.aligned_pairs, hot=hot)
     candidates = S.repeat_sale_candidates(history, S.CandidateRules(inclusive=options.inclusive_bounds))

@@ -16,6 +16,7 @@ from repsales.functions import columns as C
 from repsales.operators import discount as X
 from repsales.operators import ranking as R
 from repsales.operators import sales as S
+from repsales.operators.properties import link_properties
 from repsales.plans.benchmark import prepared_lookup
 from repsales.sources import tables as T
 
@@ -249,3 +250,8 @@ def top_streets_by_town(spark: SparkSession, data_dir: str, top: int = 5) -> Dat
     w = Window.partitionBy("town").orderBy(F.col("sales").desc(), F.col("street").asc_nulls_first())
     ranked = per_street.withColumn("rank", F.row_number().over(w).cast("long"))
     return ranked.where(F.col("rank") <= top).select("town", "street", "rank", "sales")
+
+
+def link_property_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property every sale belongs to, although its address is written differently or incompletely."""
+    return link_properties(T.sales(spark, data_dir))

@@ -13,9 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repsales.functions import columns as C
+from repsales.operators import revisions
 from repsales.operators import updates as U
-from repsales.plans.benchmark import BenchmarkOptions, benchmark_from_sales, prepared_index, prepared_lookup
-from repsales.session import state_dir, table_path
+from repsales.operators.sales import clean_sales
+from repsales.plans.benchmark import (
+    BenchmarkOptions, benchmark_from_cleaned, benchmark_from_sales, prepared_index, prepared_lookup,
+)
+from repsales.session import materialize, state_dir, table_path
 from repsales.sources import store
 from repsales.sources import tables as T
 
@@ -104,3 +109,33 @@ def refresh_benchmark_after_updates(spark: SparkSession, data_dir: str) -> DataF
     return benchmark_from_sales(
         merged, prepared_index(spark, data_dir), prepared_lookup(spark, data_dir), BenchmarkOptions()
     ).summary
+
+
+def benchmark_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional benchmark as it was known at the end of every month since the first delivery.
+
+    Shows how late registrations, changes and deletions revised it.  A pair
+    counts in every month from ``since`` up to ``until``; discounts are summed
+    per region and period before they are handed to the months.
+    """
+    lines = T.update_lines(spark, data_dir)
+    first, last = lines.agg(F.trunc(F.min("landed_at"), "month"), F.trunc(F.max("landed_at"), "month")).first()
+    months = 0 if first is None else (last.year - first.year) * 12 + last.month - first.month + 1
+    start = F.lit(first).cast("date")
+    changes = materialize(U.valid_changes(U.parse_update_lines(lines)))
+    versions = revisions.monthly_versions(
+        T.sales(spark, data_dir), changes, C.calendar_months_between(start, "landed_at"), months
+    )
+    cleaned = clean_sales(versions, strip_ids=False, keep=("since", "until"))
+    detail = benchmark_from_cleaned(
+        revisions.address_periods(cleaned, months), prepared_index(spark, data_dir), prepared_lookup(spark, data_dir)
+    ).detail
+    since, until = revisions.period()
+    sums = detail.where("fsd > 0").groupBy("region", since.alias("since"), until.alias("until")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum("fsd").alias("fsd"), F.sum("fsd_conservative").alias("fsd_conservative")
+    )
+    monthly = sums.withColumn("at", F.explode(F.sequence("since", F.col("until") - 1)))
+    return monthly.groupBy(F.add_months(start, F.col("at")).alias("month"), "region").agg(
+        F.sum("pairs").alias("pairs"), (F.sum("fsd") / F.sum("pairs")).alias("fsd"),
+        (F.sum("fsd_conservative") / F.sum("pairs")).alias("fsd_conservative"),
+    )
