@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from repsales.functions import columns as C
 from repsales.functions import csv_lines as L
+from repsales.operators.sales import deduplicate_sales
 
 # Record statuses of a change line.
 ADDED, CHANGED, DELETED = "A", "C", "D"
@@ -66,26 +67,26 @@ def latest_change_per_id(changes: DataFrame) -> DataFrame:
     ).select("transaction_id", *[F.col(f"c.{c}").alias(c) for c in others])
 
 
-def merge_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """The current history: base rows (one per cleaned id) with the latest changes applied.
+def apply_latest(base: DataFrame, latest: DataFrame) -> DataFrame:
+    """The base history (one row per cleaned id) with the deciding change of every changed id applied.
 
     Additions and changes replace the base row of their id (or add one),
     deletions remove the id.
     """
-    keyed = base.withColumn("transaction_id", C.strip_id_braces("transaction_id"))
     others = [c for c in C.SALE_COLUMNS if c != "transaction_id"]
-    base_rows = keyed.groupBy("transaction_id").agg(*[F.any_value(c).alias(c) for c in others])
-    latest = latest_change_per_id(changes).select(
-        "transaction_id", *[F.col(c).alias(f"__n_{c}") for c in others]
-    )
-    joined = base_rows.join(latest, "transaction_id", "full_outer")
+    news = latest.select("transaction_id", *[F.col(c).alias(f"__n_{c}") for c in others])
+    joined = deduplicate_sales(base).join(news, "transaction_id", "full_outer")
     has_change = F.col("__n_record_status").isNotNull()
     deleted = F.upper(F.col("__n_record_status")) == DELETED
-    merged = joined.where(~(has_change & deleted)).select(
+    return joined.where(~(has_change & deleted)).select(
         "transaction_id",
         *[F.when(has_change, F.col(f"__n_{c}")).otherwise(F.col(c)).alias(c) for c in others],
     )
-    return merged.select(*C.SALE_COLUMNS)
+
+
+def merge_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The current history: base rows with the latest changes applied."""
+    return apply_latest(base, latest_change_per_id(changes))
 
 
 def change_versions(base: DataFrame, changes: DataFrame) -> DataFrame:

@@ -90,6 +90,25 @@ def finished_batches(spark: SparkSession, location: str) -> list[str]:
     return [f"{location}/{n}" for n in names if path_exists(spark, f"{location}/{n}/_SUCCESS")]
 
 
+def first_per_batch(spark: SparkSession, location: str, before: int | None = None) -> list[str]:
+    """One finished folder for each numbered batch, in order: a batch that ran twice counts once.
+
+    ``before`` leaves out that batch id and later ones.
+    """
+    chosen: dict[str, str] = {}
+    for path in finished_batches(spark, location):
+        name = path.rsplit("/", 1)[-1]
+        bid = name.split("-")[1] if name.startswith("batch-") else name
+        if before is None or int(bid) < before:
+            chosen.setdefault(bid, path)
+    return [chosen[k] for k in sorted(chosen)]
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    return [str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
 def read_batches(spark: SparkSession, location: str, schema) -> DataFrame:
     """Union of the finished batches (an empty table of ``schema`` when there are none)."""
     paths = finished_batches(spark, location)

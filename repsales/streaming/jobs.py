@@ -1,9 +1,8 @@
-"""Streaming jobs as functions of (spark, data_dir).
+"""Streaming jobs over a landing folder.
 
-Each reads the change-file line table under ``data_dir`` as a stream (a
-folder of line files works the same way: every new file is picked up by the
-next run), applies everything that has landed, stops, and returns the
-current result table.  State and outputs live below the session's shared
+Each reads a folder in which change-file lines land as a stream (every new
+file is picked up by the next run), applies everything that has landed, stops,
+and returns the current result table.  State and outputs live below the session's shared
 folder, keyed by the source, so running a job again resumes from its
 checkpoint and applies only lines it has not seen.
 """
@@ -14,12 +13,12 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repsales.plans.benchmark import prepared_index, prepared_lookup
-from repsales.session import state_dir, table_path
+from repsales.session import state_dir
 from repsales.sources import tables as T
 from repsales.streaming import updates as SU
+from repsales.streaming.merged import MergedHistory
 
 
 def stream_paths(spark: SparkSession, job: str, source: str) -> SU.StreamPaths:
@@ -27,65 +26,14 @@ def stream_paths(spark: SparkSession, job: str, source: str) -> SU.StreamPaths:
     return SU.StreamPaths(f"{state_dir(spark)}/streams/{job}-{hashlib.sha1(src.encode()).hexdigest()[:16]}")
 
 
-# The change-line table is read from its folder, restricted to its own file.
-LINES_FILE = "ppd_update_lines.parquet"
-
-
-def _source(data_dir: str) -> str:
-    return table_path(data_dir, "ppd_update_lines")
-
-
-def stream_update_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged sale history kept current by streaming the change lines."""
-    source = _source(data_dir)
-    paths = stream_paths(spark, "update_ingest", source)
-    SU.run_update_ingest(spark, data_dir, paths, file_glob=LINES_FILE)
-    return SU.current_history(spark, T.sales(spark, data_dir), paths)
-
-
-def stream_discount_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regional benchmark rewritten after every streamed batch of change lines."""
-    source = _source(data_dir)
-    paths = stream_paths(spark, "discount_benchmark", source)
-    SU.run_discount_benchmark(
-        spark,
-        data_dir,
-        T.sales(spark, data_dir),
-        prepared_index(spark, data_dir),
-        prepared_lookup(spark, data_dir),
-        paths,
-        file_glob=LINES_FILE,
-    )
-    return SU.current_benchmark(spark, paths)
-
-
-def stream_monthly_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct new sales and value per transfer month and region, late lines included."""
-    source = _source(data_dir)
-    paths = stream_paths(spark, "monthly_registrations", source)
-    SU.run_monthly_registrations(spark, data_dir, prepared_lookup(spark, data_dir), paths, file_glob=LINES_FILE)
-    return SU.latest_version(
-        spark, paths.table("registrations"), "month date, region string, sales bigint, total_price bigint"
-    )
-
-
-def stream_registrations_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New sales per transfer week and region with bounded state and a lateness threshold."""
-    source = _source(data_dir)
-    paths = stream_paths(spark, "registrations_watermarked", source)
-    SU.run_watermarked_registrations(spark, data_dir, prepared_lookup(spark, data_dir), paths, file_glob=LINES_FILE)
-    return SU.read_batches(
-        spark, paths.table("weekly"), "week_start date, region string, sales bigint, total_price bigint"
-    )
-
-
 def stream_update_ingest_from(
     spark: SparkSession, data_dir: str, landing_dir: str, files_per_batch: int = 8
 ) -> DataFrame:
     """Merged history kept current from line files landing in ``landing_dir``."""
     paths = stream_paths(spark, "update_ingest", landing_dir)
-    SU.run_update_ingest(spark, landing_dir, paths, files_per_batch, file_glob="*.parquet")
-    return SU.current_history(spark, T.sales(spark, data_dir), paths)
+    history = MergedHistory(spark, paths.table("merged"), T.sales(spark, data_dir))
+    SU.run_update_ingest(spark, landing_dir, history, paths, files_per_batch, file_glob="*.parquet")
+    return history.current()
 
 
 def stream_discount_benchmark_from(

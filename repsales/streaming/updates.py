@@ -25,7 +25,9 @@ from repsales.functions import columns as C
 from repsales.operators import discount as X
 from repsales.operators import updates as U
 from repsales.plans.benchmark import BenchmarkOptions, benchmark_from_sales
+from repsales.session import materialize
 from repsales.sources import store
+from repsales.streaming.merged import MergedHistory
 
 LINES_SCHEMA = StructType(
     [
@@ -55,19 +57,9 @@ def _write_batch(df: DataFrame, location: str, batch_id: int) -> None:
     store.write_table(df, f"{location}/batch-{batch_id:012d}-{uuid.uuid4().hex}")
 
 
-def _first_per_batch(spark: SparkSession, location: str, before: int | None = None) -> list[str]:
-    chosen: dict[str, str] = {}
-    for path in store.finished_batches(spark, location):
-        name = path.rsplit("/", 1)[-1]
-        bid = name.split("-")[1] if name.startswith("batch-") else name
-        if before is None or int(bid) < before:
-            chosen.setdefault(bid, path)
-    return [chosen[k] for k in sorted(chosen)]
-
-
 def read_batches(spark: SparkSession, location: str, schema) -> DataFrame:
     """All applied batches of a streamed table (each batch id once)."""
-    paths = _first_per_batch(spark, location)
+    paths = store.first_per_batch(spark, location)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -75,7 +67,7 @@ def read_batches(spark: SparkSession, location: str, schema) -> DataFrame:
 
 def latest_version(spark: SparkSession, location: str, schema, before: int | None = None) -> DataFrame:
     """The newest applied version of a table rewritten after each batch (of batches ``before`` that id)."""
-    paths = _first_per_batch(spark, location, before)
+    paths = store.first_per_batch(spark, location, before)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(paths[-1])
@@ -155,44 +147,21 @@ def _merge_latest(previous: DataFrame, fresh: DataFrame) -> DataFrame:
     ).select("transaction_id", "c.*")
 
 
-def apply_latest(base: DataFrame, latest: DataFrame) -> DataFrame:
-    """The base history with the deciding change of every changed id applied."""
-    keyed = base.withColumn("transaction_id", C.strip_id_braces("transaction_id"))
-    others = [c for c in C.SALE_COLUMNS if c != "transaction_id"]
-    base_rows = keyed.groupBy("transaction_id").agg(*[F.any_value(c).alias(c) for c in others])
-    news = latest.select("transaction_id", *[F.col(c).alias(f"__n_{c}") for c in others])
-    joined = base_rows.join(news, "transaction_id", "full_outer")
-    has_change = F.col("__n_record_status").isNotNull()
-    deleted = F.upper(F.col("__n_record_status")) == U.DELETED
-    return joined.where(~(has_change & deleted)).select(
-        "transaction_id", *[F.when(has_change, F.col(f"__n_{c}")).otherwise(F.col(c)).alias(c) for c in others]
-    )
-
-
 def run_update_ingest(
-    spark: SparkSession, source: str, paths: StreamPaths, files_per_batch: int = 1, file_glob: str | None = None
+    spark: SparkSession, source: str, history: MergedHistory, paths: StreamPaths, files_per_batch: int = 1, file_glob: str | None = None
 ) -> None:
-    """Stream change lines into the change, quarantine and latest-change tables."""
+    """Stream change lines into the change and quarantine tables, and keep the merged history current after each batch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = U.parse_update_lines(batch).cache()
+        parsed = materialize(U.parse_update_lines(batch))
         changes = U.valid_changes(parsed)
         _write_batch(changes, paths.table("changes"), batch_id)
         _write_batch(U.quarantined_lines(parsed), paths.table("quarantine"), batch_id)
-        previous = latest_version(spark, paths.table("latest"), _LATEST_SCHEMA)
-        merged = _merge_latest(previous, _latest_of(changes))
-        _write_batch(merged, paths.table("latest"), batch_id)
-        parsed.unpersist()
+        history.apply(changes, batch_id)
 
     _run(line_stream(spark, source, files_per_batch, file_glob).writeStream.foreachBatch(apply), paths.checkpoint)
 
 
-def current_history(spark: SparkSession, base: DataFrame, paths: StreamPaths) -> DataFrame:
-    """The merged history: base rows with the latest streamed change per id applied."""
-    latest = latest_version(spark, paths.table("latest"), _LATEST_SCHEMA)
-    return apply_latest(base, latest.drop("__order")).select(*C.SALE_COLUMNS)
-
-
 def _with_address(rows: DataFrame) -> DataFrame:
     """Raw 16-field rows with their cleaned id (``__id``) and address key (``__addr``)."""
     return rows.withColumns(
@@ -227,7 +196,7 @@ def history_at(base: DataFrame, latest: DataFrame, addresses: DataFrame) -> Data
     latest_t = X.join_dimension(latest_a, addresses, "__addr", "left_semi").unionByName(
         X.join_dimension(latest_a, ids_t, "__id", "left_semi")
     ).dropDuplicates(["__id"])
-    merged = apply_latest(base_t.select(*C.SALE_COLUMNS), latest_t.select(*C.SALE_COLUMNS))
+    merged = U.apply_latest(base_t.select(*C.SALE_COLUMNS), latest_t.select(*C.SALE_COLUMNS))
     return X.join_dimension(_with_address(merged.select(*C.SALE_COLUMNS)), addresses, "__addr", "left_semi").select(
         *C.SALE_COLUMNS
     )
@@ -269,8 +238,8 @@ def run_discount_benchmark(
         merged = _merge_latest(previous, fresh)
         _write_batch(merged, paths.table("latest"), batch_id)
         latest = latest_version(spark, paths.table("latest"), _LATEST_SCHEMA)
-        if not _first_per_batch(spark, paths.table("detail"), before=batch_id):
-            history = apply_latest(base, latest.drop("__order")).select(*C.SALE_COLUMNS)
+        if not store.first_per_batch(spark, paths.table("detail"), before=batch_id):
+            history = U.apply_latest(base, latest.drop("__order")).select(*C.SALE_COLUMNS)
             detail = benchmark_from_sales(history, index, lookup, BenchmarkOptions()).detail
         else:
             old = latest_version(spark, paths.table("detail"), _DETAIL_SCHEMA, before=batch_id)
@@ -290,7 +259,7 @@ _BENCHMARK_SCHEMA = "region string, fsd double, fsd_conservative double"
 
 
 def current_benchmark(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    paths_ = _first_per_batch(spark, paths.table("benchmark"))
+    paths_ = store.first_per_batch(spark, paths.table("benchmark"))
     if not paths_:
         return spark.createDataFrame([], _BENCHMARK_SCHEMA)
     return spark.read.schema(_BENCHMARK_SCHEMA).parquet(paths_[-1])

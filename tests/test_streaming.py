@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from repsales.operators import updates as U
 from repsales.session import shared_dir
+from repsales.sources import store
 from repsales.sources import tables as T
 from repsales.streaming import updates as SU
+from repsales.streaming.merged import MergedHistory
 
 
 def _land(spark, data_dir, folder, deliveries, start=0):
@@ -46,13 +48,14 @@ def test_streamed_history_equals_batch_merge(spark, odd, tmp_path):
     # Late arrival: the first delivery lands again after everything else.
     first_half, second_half = deliveries[: len(deliveries) // 2], deliveries[len(deliveries) // 2 :]
     paths = SU.StreamPaths(f"{shared_dir(spark)}/test-streams/{uuid.uuid4().hex}")
+    history = lambda: MergedHistory(spark, paths.table("merged"), T.sales(spark, odd), part_rows=100)
     _land(spark, odd, str(landing), first_half)
-    SU.run_update_ingest(spark, str(landing), paths, files_per_batch=3)
+    SU.run_update_ingest(spark, str(landing), history(), paths, files_per_batch=13)
     # Restart after a stop with more files landed, one of them a repeat of an old delivery.
     _land(spark, odd, str(landing), second_half + first_half[:1], start=len(first_half))
-    SU.run_update_ingest(spark, str(landing), paths, files_per_batch=2)
-    SU.run_update_ingest(spark, str(landing), paths, files_per_batch=2)
-    streamed = SU.current_history(spark, T.sales(spark, odd), paths)
+    SU.run_update_ingest(spark, str(landing), history(), paths, files_per_batch=13)
+    SU.run_update_ingest(spark, str(landing), history(), paths, files_per_batch=13)
+    streamed = history().current()
     batch = U.merge_changes(T.sales(spark, odd), U.valid_changes(U.parse_update_lines(T.update_lines(spark, odd))))
     assert _rows(streamed) == _rows(batch)
     quarantined = SU.read_batches(spark, paths.table("quarantine"), SU._QUARANTINE_SCHEMA)
@@ -60,6 +63,25 @@ def test_streamed_history_equals_batch_merge(spark, odd, tmp_path):
     assert quarantined.select("line_id").distinct().count() == expected.count()
 
 
+def test_each_batch_leaves_the_merged_history_and_rewrites_only_its_parts(spark, odd):
+    base = T.sales(spark, odd)
+    changes = U.valid_changes(U.parse_update_lines(T.update_lines(spark, odd))).cache()
+    location = f"{shared_dir(spark)}/test-streams/{uuid.uuid4().hex}"
+    history = MergedHistory(spark, location, base, part_rows=40)
+    assert history.parts > 30 and _rows(history.current()) == _rows(U.merge_changes(base, changes.limit(0)))
+    ids = [r.line_id for r in changes.select("line_id").orderBy(F.desc("landed_at"), "line_id").limit(6).collect()]
+    applied = []
+    # The newest lines first: what lands later must not undo them.  The second batch runs twice.
+    for batch_id, lines in ((0, ids[:3]), (1, ids[3:]), (1, ids[3:])):
+        applied += lines
+        history.apply(changes.where(F.col("line_id").isin(lines)), batch_id)
+        assert _rows(history.current()) == _rows(U.merge_changes(base, changes.where(F.col("line_id").isin(applied))))
+    written = [store.subfolders(spark, p) for p in store.finished_batches(spark, f"{location}/changed")]
+    assert len(written) == 3 and all(len(parts) <= 3 for parts in written)
+    history.apply(changes, 2)
+    assert _rows(history.current()) == _rows(U.merge_changes(base, changes))
+
+
 def test_streamed_registrations_count_each_id_once(spark, odd, tmp_path):
     from repsales.plans.benchmark import prepared_lookup
 
