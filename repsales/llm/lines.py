@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from repsales.llm.tables import read, stored
+from repsales.llm.tables import read, stored, unused_name, with_row_ids
 
 SIMILARITY = 0.8
 BUCKETS = 1 << 16  # words counted together by hash; a fixed size for any vocabulary
@@ -27,6 +27,7 @@ BROADCAST_PAIRS = 1_000_000  # up to so many, the places of candidates go to the
 _GAPS = "\t\r\f\x0b"
 _PARITY = "aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, cast(k & 63L as int)))"
 _ROUNDING = 1e-9
+_DECIDED = 1 << 30  # added to the place of every word of a line that is known to go
 
 
 def _spaced(text: Column) -> Column:
@@ -80,9 +81,10 @@ def distinct_lines(docs: DataFrame, rarity: Column, similarity: float) -> DataFr
 _LINE = ("doc_id", "line_no", "place", "size", "parity")
 
 
-def _entries(lines: DataFrame, name: str) -> DataFrame:
-    """One row per line and prefix word, the line's fields named ``name``_field."""
-    rows = lines.select(F.posexplode("prefix").alias("place", "word"), "at.doc_id", "at.line_no", "size", "parity")
+def _entries(lines: DataFrame, name: str, added: Column | int = 0) -> DataFrame:
+    """One row per line and prefix word, the line's fields named ``name``_field; ``added`` goes on top of each place."""
+    rows = lines.select(F.posexplode("prefix").alias("place", "word"), "at.doc_id", "at.line_no", "size", "parity", F.lit(added).alias("added"))
+    rows = rows.withColumn("place", F.col("place") + F.col("added"))
     return rows.select(F.shiftright("word", 32).cast("int").alias("word"), *(F.col(c).alias(f"{name}_{c}") for c in _LINE))
 
 
@@ -93,10 +95,10 @@ def _after(one: str, two: str) -> Column:
 
 
 def _may_match(similarity: float) -> Column:
-    """Whether lines a and b can be similar enough by sizes, place of the shared word and parity."""
+    """Whether lines a and b can be similar enough by sizes, place of the shared word and parity; never if a is decided."""
     size, other = F.col("a_size"), F.col("b_size")
     shared = (size + other) * (similarity / (1 + similarity)) - _ROUNDING
-    left = F.least(size - F.col("a_place"), other - F.col("b_place"))
+    left = F.least(size - F.col("a_place"), other - F.col("b_place").bitwiseAND(_DECIDED - 1))
     differing = F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity")))
     return (F.least(size, other) >= F.greatest(size, other) * similarity - _ROUNDING) & (left >= shared) & (
         differing <= size + other - 2 * shared + _ROUNDING)
@@ -146,8 +148,10 @@ def first_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     rarest = _entries(lines.withColumn("prefix", F.slice("prefix", 1, FIRST_WORDS)), "a")
     simple = rarest.select("*", *(F.first(f"a_{c}").over(by_word).alias(f"b_{c}") for c in _LINE)).where(_after("a", "b") & _may_match(similarity))
     gone = stored(_verified(_likely(simple, lines, similarity), docs, similarity))
-    undecided = lines.join(gone, "at", "left_anti")
-    met = _entries(undecided, "a").join(_entries(lines, "b"), "word").where(_after("a", "b") & _may_match(similarity))
+    marked = lines.join(gone.withColumn("gone", F.lit(True)), "at", "left")
+    added = F.when(F.col("gone"), _DECIDED).otherwise(0)
+    # Both sides are the same rows, marks included, so Spark shuffles them once for the two.
+    met = _entries(marked, "a", added).join(_entries(marked, "b", added), "word").where(_after("a", "b") & _may_match(similarity))
     also = _verified(_likely(met, lines, similarity), docs, similarity)
     kept = lines.select("at").join(gone.union(also), "at", "left_anti")
     return kept.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list("at.line_no").alias("kept"))
@@ -158,20 +162,25 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
 
     Lines without words stay, as do null and empty texts and documents of which
     nothing is left.  Documents without an id can't be ordered and stay as they
-    are.  Rows with the same id and text are treated as one.
+    are.  Rows that share an id are told apart: of a row that occurs twice, one
+    copy keeps its lines.  Other columns stay, whatever their names.  A long
+    text is split into lines whole.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    kept = first_lines(texts, similarity).select(F.col("doc_id").alias("kept_doc"), "kept")
+    docs = docs.drop("lines_removed")
+    row_id, kept_by, numbers = (unused_name(docs, name) for name in ("row_id", "kept_by", "numbers"))
+    rows = with_row_ids(docs, row_id)
+    texts = rows.where("doc_id is not null and text is not null").select(F.col(row_id).alias("doc_id"), "text")
+    kept = first_lines(texts, similarity).select(F.col("doc_id").alias(kept_by), F.col("kept").alias(numbers))
     lines = F.split("text", "\n")
     empty = F.filter(F.transform(lines, lambda line, i: F.when(F.btrim(line, F.lit(" " + _GAPS)) == "", i)), lambda i: i.isNotNull())
-    numbers = F.sort_array(F.array_union(F.coalesce("kept", F.array().cast("array<int>")), empty))
-    joined = docs.drop("lines_removed").join(kept, F.col("doc_id") == F.col("kept_doc"), "left").withColumn("numbers", numbers)
+    all_numbers = F.sort_array(F.array_union(F.coalesce(numbers, F.array().cast("array<int>")), empty))
+    joined = rows.join(kept, F.col(row_id) == F.col(kept_by), "left").withColumn(numbers, all_numbers)
     # The one-element array binds the lines, so the text is split once and not for each number.
-    left = F.transform(F.array(lines), lambda bound: F.array_join(F.transform("numbers", lambda n: F.get(bound, n)), "\n"))[0]
+    left = F.transform(F.array(lines), lambda bound: F.array_join(F.transform(numbers, lambda n: F.get(bound, n)), "\n"))[0]
     decided = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
     return joined.select(*[
-        F.when(decided, left).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_removed"
-    ], F.when(decided, F.size(lines) - F.size("numbers")).otherwise(0).alias("lines_removed"))
+        F.when(decided, left).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns
+    ], F.when(decided, F.size(lines) - F.size(numbers)).otherwise(0).alias("lines_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,18 +26,26 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def with_row_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_id``, a long that no two rows share and that follows the order of ``doc_id``.
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of the table has it."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_row_ids(docs: DataFrame, name: str = "row_id") -> DataFrame:
+    """``docs`` with ``row_id`` (or ``name``), a long that no two rows share and that follows the order of ``doc_id``.
 
     It is ``doc_id`` itself where every row has one of its own.  Otherwise rows
     are numbered in the order of ``doc_id`` and text, those without an id last.
     """
     counted = docs.groupBy("doc_id").count()
     if counted.where("doc_id is null or count > 1").isEmpty():
-        return docs.withColumn("row_id", F.col("doc_id").cast("long"))
+        return docs.withColumn(name, F.col("doc_id").cast("long"))
     # The random number lets a row that occurs very often be sorted by several tasks.
     ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), "text", F.rand(3))
-    return stored(ordered.withColumn("row_id", F.monotonically_increasing_id()))
+    return stored(ordered.withColumn(name, F.monotonically_increasing_id()))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -79,6 +79,15 @@ def test_lines_match_a_scan_in_order(documents):
     assert expected[1001] == "" and expected[1002] != ""
 
 
+def test_lines_of_rows_with_one_id_and_columns_with_any_name(spark):
+    rows = [(1, "a b c\nd e f", 7, "k", 5), (1, "x y z\na b c", 8, "l", 6), (2, "p q\np q", None, None, None), (2, "p q\np q", None, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, numbers int, kept string, row_id int")
+    found = sorted(map(tuple, lines.remove_repeated_lines(table).collect()), key=str)
+    assert sorted([r[1] for r in found if r[0] == 1]) == ["a b c\nd e f", "x y z"]
+    assert sorted([r[1] for r in found if r[0] == 2]) == ["", "p q"]
+    assert {r[2:5] for r in found} == {(7, "k", 5), (8, "l", 6), (None, None, None)}
+
+
 def test_fingerprints_link_as_all_pairs_do(spark):
     rng = random.Random(4)
     values = {rng.getrandbits(64) for _ in range(300)}
