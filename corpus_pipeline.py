@@ -17,7 +17,7 @@ from repsales.llm.lines import remove_repeated_lines
 from repsales.llm.mixing import mix_to_targets
 from repsales.llm.quality import keep_good
 from repsales.llm.simhash import near_duplicates
-from repsales.llm.tables import read, stored, with_row_ids
+from repsales.llm.tables import read, stored, unused_name, with_row_ids
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,17 +39,19 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows are told apart even if they share an id or have none: of a row that
     occurs twice one stays, and documents without an id come last in a group.
     """
-    rows = with_row_ids(docs)
-    found = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
-    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
-    return rows.join(first, "row_id", "left_semi").select(*docs.columns)
+    row_id = unused_name(docs, "row_id")
+    rows = with_row_ids(docs, row_id)
+    found = near_duplicates(rows.select(F.col(row_id).alias("doc_id"), "text"))
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias(row_id))
+    return rows.join(first, row_id, "left_semi").select(*docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, with or without an id."""
-    rows = with_row_ids(docs)
-    leaks = contaminated(rows.select(F.col("row_id").alias("doc_id"), "text"), read(spark, data_dir, "benchmark"))
-    return rows.join(leaks.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select(*docs.columns)
+    row_id = unused_name(docs, "row_id")
+    rows = with_row_ids(docs, row_id)
+    leaks = contaminated(rows.select(F.col(row_id).alias("doc_id"), "text"), read(spark, data_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias(row_id)).distinct(), row_id, "left_anti").select(*docs.columns)
 
 
 def with_mixing_rates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
