@@ -1,12 +1,14 @@
 """Finding benchmark items inside documents by edit distance.
 
-Documents are read through windows of an item's size, laid wherever one of the
-item's longest words stands, so that the window lines up with the item.  The
-CGK random walk turns edit distance into Hamming distance: it copies a text
-character by character and repeats some of them, as random bits say, which are
-the same for equal characters at the same step.  Few sampled places of that copy make a
-hash; with enough of them, a window within the allowed distance shares one
-with its item.  Windows that do are compared with the item exactly.
+Documents are read through windows of an item's size.  A window is laid
+wherever a short run of the item's bytes stands unchanged anywhere in a text,
+so that it lines up with the item; even at a fifth of edits nearly every copy
+keeps such a run.  The CGK random walk then turns edit distance into Hamming
+distance: it copies a text character by character and repeats some of them, as
+random bits say, which are the same for equal characters at the same step.  Few
+sampled places of that copy make a hash; with enough of them, a window within
+the allowed distance shares one with its item.  Windows that do are compared
+with the item exactly.
 """
 
 from __future__ import annotations
@@ -19,14 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repsales.llm.tables import read
-from repsales.llm.words import Words, text_chunks
+from repsales.llm.words import byte_runs, text_chunks
 
 SIMILARITY = 0.8  # one minus edits over the item's length
-MARKERS = 8  # words of an item at which windows are laid
-WALKS, SAMPLES, PLACES = 4, 12, 3  # random walks, hashes per walk, sampled places per hash
+# Bytes of an unchanged run, by the least size of the item: short items must make do with shorter ones.
+RUNS = ((160, 12), (80, 10), (40, 7), (0, 4))
+WALKS, SAMPLES, PLACES = 8, 12, 2  # random walks, hashes per walk, sampled places per hash
 STRETCH = 2  # steps of a walk over the item's length
-ITEM_BLOCK = 20_000  # items searched for in one pass over the documents
-WINDOWS = 4096  # windows hashed at a time
+PERIOD = 4096  # steps after which a walk's random bits repeat
+ITEM_BYTES = 1 << 20  # item text searched for in one pass over the documents
+WINDOW_BYTES = 1 << 20  # window text hashed at a time
+SEEN_BITS = 22
 RESULT = "doc_id long, item_id long, edits int, similarity double"
 
 _PLAIN = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
@@ -53,26 +58,35 @@ def edits_within(item: str, text: str) -> int:
 
 
 class ItemIndex:
-    """Marker words and sampled hashes of a block of benchmark items."""
+    """Runs of bytes and sampled hashes of a block of benchmark items."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         self.ids, self.texts = np.array(ids, np.int64), texts
         raw = [t.encode() for t in texts]
         self.size = np.array([len(t) for t in raw], np.int64)
-        words = Words(raw)
-        order = np.lexsort((words.start, words.start - words.end, words.doc))
-        order = order[np.arange(len(order)) - words.first[words.doc[order]] < MARKERS]
-        order = order[np.argsort(words.hash[order], kind="stable")]
-        self.marker, self.item = words.hash[order], words.doc[order]
-        begins = np.cumsum([0, *(self.size[:-1] + 1)]) if len(raw) else np.zeros(0, np.int64)
-        self.offset = words.start[order] - begins[self.item] if len(order) else np.zeros(0, np.int64)
+        kinds: dict[int, list[int]] = {}
+        for i, size in enumerate(self.size.tolist()):
+            kinds.setdefault(min(size, next(run for least, run in RUNS if size >= least)), []).append(i)
+        self.runs = {length: self._runs(raw, np.array(items), length) for length, items in kinds.items()}
         rng = np.random.default_rng(5)
-        steps = STRETCH * int(self.size.max(initial=1))
-        self.advance = rng.integers(0, 2, (WALKS, steps, 256), np.uint8)
+        self.advance = rng.integers(0, 2, (WALKS, PERIOD, 256), np.uint8)
         self.advance[:, :, 0] = 0  # the walk waits at the end of the text
         self.places = rng.random((WALKS, SAMPLES, PLACES))
-        joined = [np.frombuffer(t, np.uint8) for t in raw]
-        self.hashes = self.sampled(joined, np.arange(len(raw))) if raw else None
+        self.hashes = np.zeros((len(raw), WALKS, SAMPLES), np.int64)
+        for i, text in enumerate(raw):
+            self.hashes[i] = self.sampled([np.frombuffer(text, np.uint8)], np.array([i]))[0]
+
+    @staticmethod
+    def _runs(raw: list[bytes], items: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+        """Sorted hashes of all runs of these items, with item and offset, and which leading bits occur at all."""
+        hashes = [byte_runs(raw[i], length) for i in items]
+        counts = [len(h) for h in hashes]
+        joined = np.concatenate(hashes)
+        order = np.argsort(joined, kind="stable")
+        seen = np.zeros(1 << SEEN_BITS, bool)
+        seen[joined >> np.uint64(64 - SEEN_BITS)] = True
+        offsets = np.concatenate([np.arange(n) for n in counts])
+        return joined[order], np.repeat(items, counts)[order], offsets[order], seen
 
     def sampled(self, windows: list[np.ndarray], item: np.ndarray) -> np.ndarray:
         """Sampled places of the walks over each window (window, walk, hash), packed into one number per hash."""
@@ -83,27 +97,37 @@ class ItemIndex:
         text, rows = text.ravel(), np.arange(len(windows))
         begin = rows * (len(text) // max(len(windows), 1))
         out = np.zeros((len(windows), WALKS, SAMPLES), np.int64)
+        copy = np.zeros((STRETCH * int(size.max()), len(windows)), np.uint8)
         for walk, places in enumerate(self.places):
-            copy = np.zeros((STRETCH * int(size.max()), len(windows)), np.uint8)
-            at = begin.copy()
-            for seen, advance in zip(copy, self.advance[walk], strict=False):
+            at, advance = begin.copy(), self.advance[walk]
+            for step, seen in enumerate(copy):
                 text.take(at, out=seen, mode="clip")
-                at += advance.take(seen)
+                at += advance[step % PERIOD].take(seen)
             for place in range(PLACES):
                 step = (places[:, place] * (STRETCH * size[:, None])).astype(np.int64)
                 out[:, walk] = out[:, walk] << 8 | copy[step, rows[:, None]]
         return out
 
-    def windows(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, item and first byte of the windows that the marker words lay over the texts."""
-        low = np.searchsorted(self.marker, words.hash)
-        found = np.flatnonzero(np.append(self.marker, np.uint64(0))[low] == words.hash) if len(self.marker) else np.zeros(0, int)
-        low = low[found]
-        many = np.searchsorted(self.marker, words.hash[found], "right") - low
-        at = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        word = np.repeat(found, many)
-        laid = np.unique(np.column_stack([words.doc[word], self.item[at], words.start[word] - self.offset[at]]), axis=0)
-        return laid[:, 0], laid[:, 1], laid[:, 2]
+    def close(self, windows: list[np.ndarray], item: np.ndarray) -> np.ndarray:
+        """Whether each window shares a hash with its item; windows of like size are hashed together."""
+        found, scale = np.zeros(len(windows), bool), np.frexp(self.size[item])[1]
+        for s in np.unique(scale):
+            rows = np.flatnonzero(scale == s)
+            found[rows] = (self.sampled([windows[i] for i in rows], item[rows]) == self.hashes[item[rows]]).any((1, 2))
+        return found
+
+    def windows(self, joined: bytes, begins: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Text, item and first byte of the windows that the items' runs lay over joined texts."""
+        laid = [np.zeros((0, 3), np.int64)]
+        for length, (hashes, items, offsets, seen) in self.runs.items():
+            here = byte_runs(joined, length)
+            found = np.flatnonzero(seen[here >> np.uint64(64 - SEEN_BITS)])
+            low = np.searchsorted(hashes, here[found])
+            many = np.searchsorted(hashes, here[found], "right") - low
+            at = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+            found = np.repeat(found, many)
+            laid.append(np.column_stack([np.searchsorted(begins, found, "right") - 1, items[at], found - offsets[at]]))
+        return tuple(np.unique(np.concatenate(laid), axis=0).T)
 
 
 def _plain(text: F.Column) -> F.Column:
@@ -120,8 +144,7 @@ def _search(docs: DataFrame, index: ItemIndex, similarity: float) -> DataFrame:
             best: dict[tuple[int, int], int] = {}
             item = np.array([h[1] for h in held])
             own = [np.frombuffer(text, np.uint8)[lead : lead + index.size[i]] for _, i, text, lead in held]
-            close = (index.sampled(own, item) == index.hashes[item]).any((1, 2))
-            for k in np.flatnonzero(close):
+            for k in np.flatnonzero(index.close(own, item)):
                 doc, i, text, _ = held[k]
                 edits = edits_within(index.texts[i], text.decode(errors="ignore"))
                 if edits <= (1 - similarity) * len(index.texts[i]) + 1e-9:
@@ -133,21 +156,21 @@ def _search(docs: DataFrame, index: ItemIndex, similarity: float) -> DataFrame:
                 [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["doc_id", "item_id", "edits", "similarity"]
             )
 
-        held = []
+        held, size = [], 0
         for part, texts in text_chunks(batches):
-            texts = [t.translate(_PLAIN) for t in texts]
-            words = Words(texts)
+            joined = b"\n".join(t.translate(_PLAIN) for t in texts)
             begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
             ids = part.column(0).to_pylist()
-            for text, item, start in zip(*(x.tolist() for x in index.windows(words)), strict=True):
+            for text, item, start in zip(*(x.tolist() for x in index.windows(joined, begins)), strict=True):
                 slack = int(index.size[item] * (1 - similarity)) + 1
                 low = max(start, int(begins[text]))
                 first = max(low - slack, int(begins[text]))
                 end = min(start + int(index.size[item]) + slack, int(begins[text + 1]) - 1)
-                held.append((ids[text], item, words.joined[first:end], low - first))
-                if len(held) == WINDOWS:
+                held.append((ids[text], item, joined[first:end], low - first))
+                size += int(index.size[item])
+                if size >= WINDOW_BYTES:
                     yield compared(held)
-                    held = []
+                    held, size = [], 0
         if held:
             yield compared(held)
 
@@ -159,12 +182,13 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = SIMILARI
 
     Letter case and the kind of white space don't count.  Null and empty items
     and texts match nothing; an item given twice is reported once per
-    ``item_id``.  Items are searched for in blocks, each in one pass over the
-    documents.
+    ``item_id``.  Documents without an id are reported without one.  Texts of
+    any length are read whole, a few at a time.  Items are searched for in
+    blocks of about a megabyte, each in one pass over the documents.
     """
     items = items.select("item_id", F.trim(F.translate(_plain(F.col("text")), "\t\n\x0b\x0c\r", "     ")).alias("text"))
     items = items.where("item_id is not null and text <> ''").distinct()
-    blocks = max(1, -(-items.count() // ITEM_BLOCK))
+    blocks = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES))
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()

@@ -45,6 +45,38 @@ def test_items_are_found_up_to_a_fifth_of_edits(documents, spark):
     assert decontaminate.contaminated(documents(rows), items.limit(0)).count() == 0
 
 
+def _with_edits(text, rate, rng):
+    """A copy with letters replaced, added and dropped all over it, up to the rate."""
+    letters = list(text)
+    for i in rng.sample(range(len(letters)), int(rate * len(letters))):
+        letters[i] = rng.choice([rng.choice("abcdefghijklmnop"), rng.choice("abcdefghijklmnop"), "", letters[i] + rng.choice("abcdefgh")])
+    return "".join(letters)
+
+
+@pytest.mark.parametrize("size", [90, 170, 400])
+def test_copies_with_edits_everywhere_are_found_at_every_rate(documents, spark, size):
+    """All copies within the limit count, as an exact comparison with every text says."""
+    rng = random.Random(size)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9)))
+    text = lambda n: " ".join(word() for _ in range(n // 6 + 2))[:n].strip()
+    items = {i: text(size) for i in range(20)}
+    table = spark.createDataFrame([*items.items()], "item_id long, text string")
+    for rate in (0.05, 0.1, 0.15, 0.2):
+        copies = {i: f"{text(300)}{_with_edits(items[i % 20], rate, rng)} {text(200)}" for i in range(100)}
+        expected = {(i, i % 20): e for i, t in copies.items() if (e := decontaminate.edits_within(items[i % 20], t)) <= 0.2 * len(items[i % 20])}
+        found = {(r["doc_id"], r["item_id"]): r["edits"] for r in decontaminate.contaminated(documents([*copies.items()]), table).collect()}
+        assert len(expected) > 90 and set(found) <= set(expected)
+        assert len(found) >= 0.9 * len(expected), (size, rate, len(found), len(expected))
+
+
+def test_a_very_long_item_takes_little_memory(documents, spark):
+    rng = random.Random(9)
+    long = " ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(3000))
+    items = spark.createDataFrame([(1, long), (2, long[:60])], "item_id long, text string")
+    found = decontaminate.contaminated(documents([(1, f"start {long} end"), (2, long[:5000]), (3, "none of it")]), items)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 1), (1, 2), (2, 2)}
+
+
 def test_language_of_held_out_texts(spark):
     words = {"xx": ["kala", "meri", "talo", "vesi", "puu"], "yy": ["strom", "brod", "zrak", "hlad", "krv"]}
     rng = random.Random(1)
