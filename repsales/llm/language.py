@@ -24,10 +24,9 @@ from repsales.llm.words import text_chunks
 SAMPLE_BYTES = 24_000  # learned text per language
 SAMPLE_PIECE = 300  # characters taken of one training document
 SEGMENT = 256  # bytes parsed in step; a phrase never crosses a segment's end
-SYMBOLS = 64
 
 
-def suffix_automaton(symbols: np.ndarray) -> np.ndarray:
+def suffix_automaton(symbols: np.ndarray, width: int) -> np.ndarray:
     """Transition table (state, symbol) of all substrings of the sequence; -1 where none. State 0 is the start."""
     after, link, length = [{}], [-1], [0]
     last = 0
@@ -53,7 +52,7 @@ def suffix_automaton(symbols: np.ndarray) -> np.ndarray:
                 q = copy
             link[new] = q
         last = new
-    table = np.full((len(after), SYMBOLS), -1, np.int32)
+    table = np.full((len(after), width), -1, np.int32)
     for state, row in enumerate(after):
         for c, target in row.items():
             table[state, c] = target
@@ -79,7 +78,7 @@ class LanguageModel:
             flat, start = table.ravel(), table[0]
             state, count = np.zeros(len(owner), np.int32), np.zeros(len(owner), np.int32)
             for symbols in steps:
-                state = flat[state * SYMBOLS + symbols]
+                state = flat[state * table.shape[1] + symbols]
                 ended = np.flatnonzero(state < 0)
                 count[ended] += 1
                 state[ended] = np.maximum(start[symbols[ended]], 0)
@@ -106,12 +105,11 @@ def learn_languages(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> Langua
     )
     samples = [b"\n".join(p.encode() for p in r["piece"])[:sample_bytes] for r in rows]
     used = np.bincount(np.frombuffer(b"".join(samples), np.uint8), minlength=256)
-    common = np.argsort(-used, kind="stable")[: SYMBOLS - 1]
     symbol = np.zeros(256, np.int32)
-    symbol[common[used[common] > 0]] = np.arange(1, int((used[common] > 0).sum()) + 1)
+    symbol[used > 0] = np.arange(1, np.count_nonzero(used) + 1)
     automata = []
     for sample in samples:
-        table = suffix_automaton(symbol[np.frombuffer(sample, np.uint8)])
+        table = suffix_automaton(symbol[np.frombuffer(sample, np.uint8)], int(symbol.max()) + 1)
         table[:, 0] = -1
         automata.append(table)
     return LanguageModel([r["lang"] for r in rows], symbol, automata)

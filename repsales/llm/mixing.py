@@ -10,6 +10,7 @@ Gram matrix, which takes a handful of steps instead of hundreds.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -127,7 +128,8 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     A rate of 1.5 means that a document should be seen one and a half times on
     average.  Targets are shares of the corpus's tokens, which keeps its size;
     a domain without a target gets nothing, and one that no labelled document
-    has is left out.  Null and empty texts have no tokens; they get the rate
+    has is left out.  Targets that no rates can meet give a warning with the
+    tokens reached.  Null and empty texts have no tokens; they get the rate
     of their probabilities.  Columns of these names are replaced.  Without
     ``texts`` the result lacks the column ``text`` and every text is read once.
     """
@@ -136,7 +138,10 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     measured = stored(model.measure(docs).select("mix_tokens", "mix_domains") if texts else model.measure(docs).drop("text"))
     total = measured.agg(F.sum("mix_tokens")).first()[0] or 0
     wanted = np.array([(targets or TARGETS).get(d, 0.0) for d in model.domains]) if model.weights else np.array(np.exp(model.prior))
-    rate, _ = fit_rates(measured, (wanted / max(wanted.sum(), 1e-12) * total).tolist())
+    goal = wanted / max(wanted.sum(), 1e-12) * total
+    rate, reached = fit_rates(measured, goal.tolist())
+    if max(np.abs(reached - goal).max(initial=0), total - goal.sum()) > TOLERANCE * max(total, 1):
+        warnings.warn(f"no rates meet the targets; tokens wanted and reached: {dict(zip(model.domains, zip(goal, reached), strict=True))}", stacklevel=2)
     named = F.map_from_arrays(F.array(*map(F.lit, model.domains)), F.col("mix_domains"))
     return (model.measure(docs) if texts else measured).withColumn("mix_rate", rate).withColumn("mix_domains", named)
 

@@ -25,6 +25,8 @@ PATTERNS = {
 MIN_VALUE = 6  # characters of an assigned value
 MIN_RATIO = 4.0  # log-likelihood ratio from which a string counts as random
 MATCHES = "array<struct<kind:string,number:int,place:int,found:string,gap:int>>"
+# Long strings of ordinary text: letters alone, and words or numbers with something between them, as in paths and dates.
+ORDINARY = r"^[A-Za-z]+$|^([A-Za-z]+|[0-9]+)([/_-]+([A-Za-z]+|[0-9]+))+$"
 SYMBOLS = 65  # of long strings: letters, digits and + / _ - with one to spare
 
 
@@ -87,24 +89,30 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``digest``, ``kind``, ``number``, ``start`` and ``end`` of every secret.
 
     The models learn from the texts themselves: what the patterns found are
-    samples of random strings, long strings of letters alone are ordinary ones.
+    samples of random strings, long strings made up of words and numbers are
+    ordinary ones.
     """
     found = stored(matches(docs))
     long = F.col("kind") == "random"
     value = F.when(F.col("kind") == "assign", F.regexp_extract("found", ASSIGNED, 2)).otherwise(F.col("found"))
-    samples = found.where(~long | F.col("found").rlike("^[A-Za-z]+$")).select(value.alias("sample"), (~long).alias("is_random"))
+    samples = found.where(~long | F.col("found").rlike(ORDINARY)).select(value.alias("sample"), (~long).alias("is_random"))
     odd = looks_random(found.where(long).select(F.col("found").alias("sample")), stored(transition_ratios(samples)))
     kept = found.where(~long).unionByName(found.where(long).join(odd.select(F.col("sample").alias("found")), "found", "left_semi"))
     return kept.drop("found")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: counts by pattern, a digest of the pattern matches, and all spans.
+    """Secrets of every document: counts by pattern, a digest of the pattern matches, and all spans."""
+    return secrets_by_document(read(spark, data_dir, "documents"))
+
+
+def secrets_by_document(docs: DataFrame) -> DataFrame:
+    """As :func:`document_secrets`, for any documents, one row for each.
 
     Documents without a secret, null and empty texts have zero counts and no
-    spans.
+    spans.  Documents without an id have their secrets listed too; rows that
+    share an id are told apart by their text.  A long text is searched whole.
     """
-    docs = read(spark, data_dir, "documents")
     span = F.struct("start", "number", "end", "kind")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.count_if(F.col("kind") == kind).alias(f"n_{kind}")
@@ -113,7 +121,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     base = F.filter("spans", lambda s: s["kind"] != "random")
     return (
-        docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")).join(by_text, ["doc_id", "digest"], "left")
+        docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+        .join(by_text.withColumnsRenamed({"doc_id": "found_in", "digest": "found_text"}),
+              F.col("digest").eqNullSafe(F.col("found_text")) & F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
         .select("doc_id", zero("n_assign"), zero("n_access"), zero("n_hex"),
                 F.sha2(F.coalesce(listed(base), F.lit("")), 256).alias("base_sha256"), F.coalesce(listed(F.col("spans")), F.lit("")).alias("spans"))
     )

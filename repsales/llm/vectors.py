@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repsales.llm.components import components, star_links
 from repsales.llm.tables import read, stored
@@ -91,21 +92,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(values.flatten()).reshape(len(values), -1)
 
 
-def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """``vec_id``, ``n_links`` (other vectors with at least this cosine) and ``component_id``.
-
-    Equal vectors are searched for once.  Null and zero vectors, those with
-    null or non-finite components and those whose length isn't the most common
-    one link with nothing.
-    """
-    spark = vectors.sparkSession
-    good = F.expr("forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)")
-    usable = vectors.select("vec_id", "embedding").where(good)
-    usual = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size, total = (usual["n"], usual["count"]) if usual else (1, 0)
-    classes = stored(
-        usable.where(F.size("embedding") == size).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    )
+def _link_length(usable: DataFrame, total: int, cosine: float) -> DataFrame:
+    """Distinct ``embedding`` of ``total`` usable vectors of one length, with ``copies``, ``links`` to others and ``component``."""
+    spark = usable.sparkSession
+    classes = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     wanted = min(MAX_PIVOTS, max(NEAREST, total // PER_PIVOT))
     sample = classes.orderBy(F.xxhash64("id"), "id").limit(wanted).select("embedding").toArrow()["embedding"]
     # Twice the squared distance that linked vectors may have.
@@ -169,10 +159,27 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     found = stored(placed.groupBy("cell", "low", "high").applyInArrow(compare, "id long, links long, root long"))
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     others = found.groupBy("id").agg(F.sum("links").alias("links"))
-    described = (
+    return (
         classes.join(others, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
         .select("embedding", "id", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "id").alias("component"))
     )
+
+
+def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
+    """``vec_id``, ``n_links`` (other vectors with at least this cosine) and ``component_id``.
+
+    Equal vectors are searched for once.  Vectors of different lengths are
+    never compared; each length that occurs is searched on its own.  Null and
+    zero vectors and those with null or non-finite components link with nothing.
+    """
+    good = F.expr("forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)")
+    usable = vectors.select("vec_id", "embedding").where(good)
+    lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy("n").collect()
+    described = vectors.sparkSession.createDataFrame([], T.StructType([
+        vectors.schema["embedding"], *(T.StructField(c, T.LongType()) for c in ("id", "copies", "links", "component"))
+    ]))
+    for row in lengths:
+        described = described.union(_link_length(usable.where(F.size("embedding") == row["n"]), row["count"], cosine))
     return vectors.select("vec_id", "embedding").join(described, "embedding", "left").select(
         "vec_id", F.coalesce(F.col("copies") - 1 + F.col("links"), F.lit(0)).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),

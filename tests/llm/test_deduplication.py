@@ -154,3 +154,10 @@ def test_empty_tables(documents, spark):
     assert lines.remove_repeated_lines(none).count() == 0
     assert simhash.near_duplicates(none).count() == 0
     assert vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [float(i == k) for k in range(5)]) for i in range(5)] + [(10, [1.0, 2.0, 3.0]), (11, [2.0, 4.0, 6.1]), (12, [3.0]), (13, [0.5]), (14, [-1.0]), (15, [])]
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    expected = {i: (0, i) for i in (*range(5), 14, 15)} | {10: (1, 10), 11: (1, 10), 12: (1, 12), 13: (1, 12)}
+    assert found == expected

@@ -1,6 +1,8 @@
 """Learned operators on held-out rows, searches on planted rows, formatting by round trip; all texts are made up."""
 
+import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -133,3 +135,53 @@ def test_rates_come_as_near_as_they_can(spark):
     _, reached = mixing.fit_rates(measured, [13500.0, 1500.0])
     least = (13500 * 2 / 3 + 1500 / 3) / (5 / 9)
     assert reached == pytest.approx([least * 2 / 3, least / 3], rel=1e-2)
+
+
+def _base_spans(text):
+    """Matches of the three patterns, by Python's own regular expressions."""
+    patterns = {"assign": secrets.ASSIGNED, "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
+    least = {"assign": 6, "access": 20, "hex": 24}
+    spans = [(m.start(), i, m.end(), kind) for i, (kind, p) in enumerate(patterns.items()) for m in re.finditer(p, text or "")
+             if len(m[2] if kind == "assign" else m[0]) >= least[kind]]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans))
+
+
+def test_secrets_match_plain_patterns_with_or_without_an_id(documents):
+    """All keys and passwords are made up for the test."""
+    key = "AKIA" + "Q7" * 9
+    texts = [None, "", "é password=hunter22 x", f"{key} api_key: 'abc123' {'0a1b' * 7}", "token=abc", "secret = AKIA" + "Z" * 20, "deadbeef" * 4 + " passwd:x.y-z_1"]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(None, texts[3]), (None, None), (3, texts[2])]
+    found = sorted((str(r["doc_id"]), r["base_sha256"]) for r in secrets.secrets_by_document(documents(rows)).collect())
+    assert found == sorted((str(i), hashlib.sha256(_base_spans(t).encode()).hexdigest()) for i, t in rows)
+    assert secrets.secrets_by_document(documents([])).isEmpty()
+
+
+def test_dates_and_paths_do_not_look_random(documents):
+    """All keys are made up for the test."""
+    rng = random.Random(3)
+    random_key = lambda: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=30))
+    texts = [f"token={random_key()} on 20{i % 30:02}-0{i % 9 + 1}-15-10-30-0{i % 10} in /usr/share/common/files{'x' * (i % 5)}" for i in range(200)]
+    hidden = random_key()
+    rows = [*enumerate(texts), (500, "2024-01-15-10-30-00"), (501, "0044-20-7946-0958-11"), (502, "usr/local/share/doc"), (503, f"see {hidden}")]
+    spans = {r["doc_id"]: r["spans"] for r in secrets.secrets_by_document(documents(rows)).collect()}
+    assert [spans[i] for i in (500, 501, 502, 503)] == ["", "", "", "random:4:34"]
+
+
+def test_a_script_that_few_samples_use_keeps_its_letters(spark):
+    rng = random.Random(8)
+    alphabets = {"aa": "".join(map(chr, range(97, 123))), "bb": "".join(map(chr, range(0x430, 0x450))), "cc": "".join(map(chr, range(0x5D0, 0x5EB)))}
+    text = lambda lang: " ".join("".join(rng.choices(alphabets[lang], k=5)) for _ in range(12))
+    schema = "doc_id long, text string, lang string"
+    learned = [(i, text(lang), lang) for i, lang in enumerate(["aa"] * 80 + ["bb"] * 80 + ["cc"] * 2)]
+    model = language.learn_languages(spark.createDataFrame(learned, schema))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(alphabets)]
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify_language(spark.createDataFrame(rows, schema), model).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+    assert len(np.unique(model.symbol[model.symbol > 0])) == np.count_nonzero(model.symbol)
+
+
+def test_targets_out_of_reach_give_a_warning(documents, spark):
+    rows = [(i, "good words here " * 5) for i in range(40)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    with pytest.warns(UserWarning, match="targets"):
+        mixing.mix_to_targets(documents(rows), labels, {"toxic": 1.0}).count()
