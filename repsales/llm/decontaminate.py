@@ -6,8 +6,8 @@ so that it lines up with the item; even at a fifth of edits nearly every copy
 keeps such a run.  The CGK random walk then turns edit distance into Hamming
 distance: it copies a text character by character and repeats some of them, as
 random bits say, which are the same for equal characters at the same step.  Few
-sampled places of that copy make a hash; with enough of them, a window within
-the allowed distance shares one with its item.  Windows that do are compared
+sampled places of that copy make a hash; of enough such hashes, a window within
+the allowed distance shares a few with its item.  Windows that do are compared
 with the item exactly.
 """
 
@@ -25,8 +25,9 @@ from repsales.llm.words import byte_runs, text_chunks
 
 SIMILARITY = 0.8  # one minus edits over the item's length
 # Bytes of an unchanged run, by the least size of the item: short items must make do with shorter ones.
-RUNS = ((160, 12), (80, 10), (40, 7), (0, 4))
-WALKS, SAMPLES, PLACES = 8, 12, 2  # random walks, hashes per walk, sampled places per hash
+RUNS = ((160, 12), (110, 11), (80, 10), (40, 7), (0, 4))
+WALKS, SAMPLES, PLACES = 5, 64, 2  # random walks, hashes per walk, sampled places per hash
+SHARED = 13  # hashes that a window must share with its item
 STRETCH = 2  # steps of a walk over the item's length
 PERIOD = 4096  # steps after which a walk's random bits repeat
 ITEM_BYTES = 1 << 20  # item text searched for in one pass over the documents
@@ -109,11 +110,11 @@ class ItemIndex:
         return out
 
     def close(self, windows: list[np.ndarray], item: np.ndarray) -> np.ndarray:
-        """Whether each window shares a hash with its item; windows of like size are hashed together."""
+        """Whether each window shares enough hashes with its item; windows of like size are hashed together."""
         found, scale = np.zeros(len(windows), bool), np.frexp(self.size[item])[1]
         for s in np.unique(scale):
             rows = np.flatnonzero(scale == s)
-            found[rows] = (self.sampled([windows[i] for i in rows], item[rows]) == self.hashes[item[rows]]).any((1, 2))
+            found[rows] = (self.sampled([windows[i] for i in rows], item[rows]) == self.hashes[item[rows]]).sum((1, 2)) >= SHARED
         return found
 
     def windows(self, joined: bytes, begins: np.ndarray) -> tuple[np.ndarray, ...]:

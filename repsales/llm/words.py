@@ -64,13 +64,13 @@ def text_chunks(
 
 
 def byte_runs(data: bytes, length: int) -> np.ndarray:
-    """Hash of the ``length`` bytes from each place on, as far as there are so many."""
+    """Hash of the ``length`` bytes from each place on, as far as there are so many; its leading bits are the best mixed."""
     values = np.frombuffer(data, np.uint8)
     count = max(len(values) - length + 1, 0)
     up, down = _powers(_BYTE_BASE, len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[values] * up[:-1], out=sums[1:])
-    return mix((sums[length:] - sums[:count]) * down[:count]) if count else np.zeros(0, np.uint64)
+    return (sums[length:] - sums[:count]) * down[:count] if count else np.zeros(0, np.uint64)
 
 
 class Words:
