@@ -38,21 +38,28 @@ RESULT = "doc_id long, item_id long, edits int, similarity double"
 _PLAIN = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 
 
-def edits_within(item: str, text: str) -> int:
-    """Fewest edits that turn the item into some part of the text (bit-parallel dynamic programming)."""
+def edits_within(item: str, text: str, most: float = float("inf")) -> int:
+    """Fewest edits that turn the item into some part of the text (bit-parallel dynamic programming).
+
+    Stops as soon as the count can't come down to ``most`` any more; the result is then above it.
+    """
     size = len(item)
     full, top = (1 << size) - 1, 1 << (size - 1)
     at: dict[str, int] = {}
     for i, c in enumerate(item):
         at[c] = at.get(c, 0) | 1 << i
     up, down, now = full, 0, size
-    best = now
+    best, bar = now, most + len(text)
     for c in text:
         match = at.get(c, 0)
         across = (((match & up) + up) ^ up) | match | down
         more, less = down | ~(across | up) & full, up & across
         now += bool(more & top) - bool(less & top)
-        best = min(best, now)
+        if now < best:
+            best = now
+        bar -= 1
+        if now > bar:
+            break
         more, less = more << 1, less << 1
         up, down = (less | ~(across | more)) & full, more & across
     return best
@@ -80,7 +87,7 @@ class ItemIndex:
     @staticmethod
     def _runs(raw: list[bytes], items: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         """Sorted hashes of all runs of these items, with item and offset, and which leading bits occur at all."""
-        hashes = [byte_runs(raw[i], length) for i in items]
+        hashes = [byte_runs(raw[i], [length])[0] for i in items]
         counts = [len(h) for h in hashes]
         joined = np.concatenate(hashes)
         order = np.argsort(joined, kind="stable")
@@ -120,8 +127,7 @@ class ItemIndex:
     def windows(self, joined: bytes, begins: np.ndarray) -> tuple[np.ndarray, ...]:
         """Text, item and first byte of the windows that the items' runs lay over joined texts."""
         laid = [np.zeros((0, 3), np.int64)]
-        for length, (hashes, items, offsets, seen) in self.runs.items():
-            here = byte_runs(joined, length)
+        for here, (hashes, items, offsets, seen) in zip(byte_runs(joined, list(self.runs)), self.runs.values(), strict=True):
             found = np.flatnonzero(seen[here >> np.uint64(64 - SEEN_BITS)])
             low = np.searchsorted(hashes, here[found])
             many = np.searchsorted(hashes, here[found], "right") - low
@@ -147,8 +153,9 @@ def _search(docs: DataFrame, index: ItemIndex, similarity: float) -> DataFrame:
             own = [np.frombuffer(text, np.uint8)[lead : lead + index.size[i]] for _, i, text, lead in held]
             for k in np.flatnonzero(index.close(own, item)):
                 doc, i, text, _ = held[k]
-                edits = edits_within(index.texts[i], text.decode(errors="ignore"))
-                if edits <= (1 - similarity) * len(index.texts[i]) + 1e-9:
+                most = (1 - similarity) * len(index.texts[i]) + 1e-9
+                edits = edits_within(index.texts[i], text.decode(errors="ignore"), most)
+                if edits <= most:
                     best[doc, i] = min(edits, best.get((doc, i), edits))
             rows = [(doc, int(index.ids[i]), e, 1 - e / len(index.texts[i])) for (doc, i), e in best.items()]
             columns = list(zip(*rows, strict=True)) or [[]] * 4

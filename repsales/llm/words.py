@@ -63,14 +63,14 @@ def text_chunks(
             start = end
 
 
-def byte_runs(data: bytes, length: int) -> np.ndarray:
-    """Hash of the ``length`` bytes from each place on, as far as there are so many; its leading bits are the best mixed."""
+def byte_runs(data: bytes, lengths: list[int]) -> list[np.ndarray]:
+    """For each length, hashes of so many bytes from each place on, as far as there are so many; leading bits are the best mixed."""
     values = np.frombuffer(data, np.uint8)
-    count = max(len(values) - length + 1, 0)
     up, down = _powers(_BYTE_BASE, len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[values] * up[:-1], out=sums[1:])
-    return (sums[length:] - sums[:count]) * down[:count] if count else np.zeros(0, np.uint64)
+    counts = [max(len(values) - length + 1, 0) for length in lengths]
+    return [(sums[length : length + n] - sums[:n]) * down[:n] for length, n in zip(lengths, counts, strict=True)]
 
 
 class Words:
