@@ -25,7 +25,10 @@ BUCKETS = 1 << 16  # words counted together by hash; a fixed size for any vocabu
 FIRST_WORDS = 4  # rarest words by which the first round looks for an earlier line
 BROADCAST_PAIRS = 1_000_000  # up to so many, the places of candidates go to the texts, else the texts are shuffled
 _GAPS = "\t\r\f\x0b"
+LONG_LINE = 60  # lines of more words have a parity bitmap of 128 bits, as 64 tell such lines apart badly
 _PARITY = "aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, cast(k & 63L as int)))"
+_UPPER_HALF = f"""if(size(keys) > {LONG_LINE},
+    aggregate(keys, 0L, (bits, k) -> if(k & 64L = 0, bits, bits ^ shiftleft(1L, cast(k & 63L as int)))), 0L)"""
 _ROUNDING = 1e-9
 _DECIDED = 1 << 30  # added to the place of every word of a line that is known to go
 
@@ -60,6 +63,9 @@ def distinct_lines(docs: DataFrame, rarity: Column, similarity: float) -> DataFr
     """First place (``at``) of every distinct set of words with its ``size``, ``parity`` bitmap and ``prefix``.
 
     Words stand as numbers that sort by rarity: the bucket's step, then a hash.
+    The prefix has their upper halves, which can only make two lines look more
+    alike.  ``parity`` folds the bitmap to 64 bits; ``upper`` is the upper half
+    of a long line's bitmap.
     """
     number = lambda h: F.coalesce(rarity[h.bitwiseAND(BUCKETS - 1)], F.lit(0)).bitwiseOR(F.shiftrightunsigned(h, 8))
     hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
@@ -71,21 +77,22 @@ def distinct_lines(docs: DataFrame, rarity: Column, similarity: float) -> DataFr
     return (
         sets.select(
             "at", F.xxhash64("keys").alias("digest"), F.hash("keys").alias("second"), size.alias("size"),
-            F.expr(_PARITY).alias("parity"), F.slice("keys", F.lit(1), prefix).alias("prefix"),
+            F.expr(_PARITY).alias("parity"), F.expr(_UPPER_HALF).alias("upper"),
+            F.array_distinct(F.transform(F.slice("keys", F.lit(1), prefix), lambda k: F.shiftright(k, 32).cast("int"))).alias("prefix"),
         )
-        .groupBy("digest", "second", "size", "parity", "prefix").agg(F.min("at").alias("at"))
-        .select("at", "size", "parity", "prefix")
+        .groupBy("digest", "second", "size", "parity", "upper", "prefix").agg(F.min("at").alias("at"))
+        .select("at", "size", "parity", "upper", "prefix")
     )
 
 
-_LINE = ("doc_id", "line_no", "place", "size", "parity")
+_LINE = ("doc_id", "line_no", "place", "size", "parity", "upper")
 
 
 def _entries(lines: DataFrame, name: str, added: Column | int = 0) -> DataFrame:
     """One row per line and prefix word, the line's fields named ``name``_field; ``added`` goes on top of each place."""
-    rows = lines.select(F.posexplode("prefix").alias("place", "word"), "at.doc_id", "at.line_no", "size", "parity", F.lit(added).alias("added"))
+    rows = lines.select(F.posexplode("prefix").alias("place", "word"), "at.doc_id", "at.line_no", "size", "parity", "upper", F.lit(added).alias("added"))
     rows = rows.withColumn("place", F.col("place") + F.col("added"))
-    return rows.select(F.shiftright("word", 32).cast("int").alias("word"), *(F.col(c).alias(f"{name}_{c}") for c in _LINE))
+    return rows.select("word", *(F.col(c).alias(f"{name}_{c}") for c in _LINE))
 
 
 def _after(one: str, two: str) -> Column:
@@ -99,7 +106,8 @@ def _may_match(similarity: float) -> Column:
     size, other = F.col("a_size"), F.col("b_size")
     shared = (size + other) * (similarity / (1 + similarity)) - _ROUNDING
     left = F.least(size - F.col("a_place"), other - F.col("b_place").bitwiseAND(_DECIDED - 1))
-    differing = F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity")))
+    folded, upper = (F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}")) for c in ("parity", "upper"))
+    differing = F.when(F.least(size, other) > LONG_LINE, F.bit_count(upper) + F.bit_count(folded.bitwiseXOR(upper))).otherwise(F.bit_count(folded))
     return (F.least(size, other) >= F.greatest(size, other) * similarity - _ROUNDING) & (left >= shared) & (
         differing <= size + other - 2 * shared + _ROUNDING)
 
