@@ -7,9 +7,10 @@ what else their prefixes share bound how alike two lines can be; pairs that pass
 are compared word by word.  Equal lines are joined once.
 
 Most repeated lines are near copies of one early line.  A first round compares
-each line with the earliest one of each of its rarest words, and a second one
-compares only lines still undecided with all earlier lines, so large groups of
-near copies don't meet in all their pairs.
+each line, for a few words of its prefix, with the most similar of the first
+lines that have the word.  A second round compares only lines still undecided
+with all earlier lines, so large groups of near copies don't meet in all their
+pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from repsales.llm.tables import read, stored, unused_name, with_row_ids
 
 SIMILARITY = 0.8
 BUCKETS = 1 << 16  # words counted together by hash; a fixed size for any vocabulary
-FIRST_WORDS = 4  # rarest words by which the first round looks for an earlier line
+FIRST_WORDS = 4  # words, spread over the prefix, by which the first round looks for an earlier line
+FIRST_LINES = 8  # earliest lines of such a word from which the first round takes the most similar
 BROADCAST_PAIRS = 1_000_000  # up to so many, the places of candidates go to the texts, else the texts are shuffled
 _GAPS = "\t\r\f\x0b"
 LONG_LINE = 60  # lines of more words have a parity bitmap of 128 bits, as 64 tell such lines apart badly
@@ -101,15 +103,31 @@ def _after(one: str, two: str) -> Column:
     return (doc > other) | ((doc == other) & (F.col(f"{one}_line_no") > F.col(f"{two}_line_no")))
 
 
+def _differing(other: str = "b_") -> Column:
+    """Least number of words in which lines a and b differ, by their bitmaps; ``other`` leads to the fields of b."""
+    folded, upper = (F.col(f"a_{c}").bitwiseXOR(F.col(f"{other}{c}")) for c in ("parity", "upper"))
+    both_long = F.least("a_size", F.col(f"{other}size")) > LONG_LINE
+    return F.when(both_long, F.bit_count(upper) + F.bit_count(folded.bitwiseXOR(upper))).otherwise(F.bit_count(folded))
+
+
+def _most_similar_of_first(entries: DataFrame) -> DataFrame:
+    """Lines a beside the most similar b of the first lines with the same word that stand before them."""
+    by_word = Window.partitionBy("word").orderBy("a_doc_id", "a_line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    line = F.struct(*(F.col(f"a_{c}").alias(f"b_{c}") for c in _LINE))
+    numbers = range(1, FIRST_LINES + 1)
+    beside = entries.select("*", F.row_number().over(by_word).alias("n"), *(F.nth_value(line, k).over(by_word).alias(f"first_{k}") for k in numbers))
+    # Null, which least() skips, where the k-th line is not before this one.
+    candidates = [F.when(F.col("n") > k, F.struct(_differing(f"first_{k}.b_").alias("differing"), F.col(f"first_{k}").alias("line"))) for k in numbers]
+    return beside.where("n > 1").select(*entries.columns, F.least(*candidates).alias("best")).select(*entries.columns, "best.line.*")
+
+
 def _may_match(similarity: float) -> Column:
     """Whether lines a and b can be similar enough by sizes, place of the shared word and parity; never if a is decided."""
     size, other = F.col("a_size"), F.col("b_size")
     shared = (size + other) * (similarity / (1 + similarity)) - _ROUNDING
     left = F.least(size - F.col("a_place"), other - F.col("b_place").bitwiseAND(_DECIDED - 1))
-    folded, upper = (F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}")) for c in ("parity", "upper"))
-    differing = F.when(F.least(size, other) > LONG_LINE, F.bit_count(upper) + F.bit_count(folded.bitwiseXOR(upper))).otherwise(F.bit_count(folded))
     return (F.least(size, other) >= F.greatest(size, other) * similarity - _ROUNDING) & (left >= shared) & (
-        differing <= size + other - 2 * shared + _ROUNDING)
+        _differing() <= size + other - 2 * shared + _ROUNDING)
 
 
 def _likely(found: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -152,16 +170,20 @@ def first_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     ``doc_id``, or a line before in the same text.
     """
     lines = stored(distinct_lines(docs, word_rarity(docs), similarity))
-    by_word = Window.partitionBy("word").orderBy("a_doc_id", "a_line_no")
-    rarest = _entries(lines.withColumn("prefix", F.slice("prefix", 1, FIRST_WORDS)), "a")
-    simple = rarest.select("*", *(F.first(f"a_{c}").over(by_word).alias(f"b_{c}") for c in _LINE)).where(_after("a", "b") & _may_match(similarity))
+    # Changed words are often the rarest, so the few words are not only the first ones.
+    spread = [F.get("prefix", F.floor((F.size("prefix") - 1) * i / (FIRST_WORDS - 1)).cast("int")) for i in range(FIRST_WORDS)]
+    few = _entries(lines.withColumn("prefix", F.array_distinct(F.array(*spread))), "a")
+    simple = _most_similar_of_first(few).where(_may_match(similarity))
     gone = stored(_verified(_likely(simple, lines, similarity), docs, similarity))
     marked = lines.join(gone.withColumn("gone", F.lit(True)), "at", "left")
     added = F.when(F.col("gone"), _DECIDED).otherwise(0)
     # Both sides are the same rows, marks included, so Spark shuffles them once for the two.
     met = _entries(marked, "a", added).join(_entries(marked, "b", added), "word").where(_after("a", "b") & _may_match(similarity))
-    also = _verified(_likely(met, lines, similarity), docs, similarity)
-    kept = lines.select("at").join(gone.union(also), "at", "left_anti")
+    pairs = _likely(met, lines, similarity)
+    # Most of these lines resemble the first candidate; only the others are compared with all of theirs.
+    also = stored(_verified(pairs.groupBy("later").agg(F.min("earlier").alias("earlier")), docs, similarity))
+    rest = stored(pairs.join(also, pairs["later"] == also["at"], "left_anti"))
+    kept = lines.select("at").join(gone.union(also).union(_verified(rest, docs, similarity)), "at", "left_anti")
     return kept.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list("at.line_no").alias("kept"))
 
 
