@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repsales.functions import columns as C
-from repsales.operators.sequence import with_neighbours
+from repsales.operators.sequence import hot_entities, with_neighbours
+from repsales.session import materialize
 
 # A dimension with at most this many rows is broadcast to every task; a
 # larger one is joined with a shuffle instead.
@@ -124,9 +125,18 @@ def pair_detail(
     priced = priced.withColumn("hpi", C.pick_index_series("new_build", "property_type")).drop(
         *[s for s in C.INDEX_SERIES if s != "hpi"]
     )
+    extra = ["postcode", "ppd_category_lag", "tenure"]
     lags = {"hpi_lag": "hpi"}
     if keep_previous_ids:
+        extra.append("transaction_id_lag")
         lags["__kept_prev_id"] = "transaction_id"
+    priced = priced.select("ppd_category", *[c for c in DETAIL_COLUMNS if c in priced.columns], *extra)
+    if isinstance(hot, str):
+        hot = hot_entities(priced, "full_address")
+    if hot or hot is None:
+        # Large addresses are ordered apart from the others.  The candidates, a small part of all
+        # sales, are stored first, so that the whole history is not put in order for each of the two.
+        priced = materialize(priced)
     seq = with_neighbours(priced, "full_address", "transfer_date", "transaction_id", lags=lags, hot=hot)
     seq = seq.withColumn("hpi_ratio", F.try_divide(F.col("hpi"), F.col("hpi_lag")))
     seq = seq.where(F.col("hpi_ratio").isNotNull())
@@ -140,10 +150,7 @@ def pair_detail(
     pairs = pairs.withColumns(
         {"fsd": C.forced_sale_discount("price_lag", "price"), "fsd_conservative": conservative}
     )
-    extra = ["postcode", "ppd_category_lag", "tenure"]
-    if keep_previous_ids:
-        extra += ["transaction_id_lag", "__kept_prev_id"]
-    return pairs.select(*DETAIL_COLUMNS, *extra)
+    return pairs.select(*DETAIL_COLUMNS, *extra, *[c for c in lags if c != "hpi_lag"])
 
 
 def mean_discount_by_region(detail: DataFrame, inclusive: bool = False) -> DataFrame:

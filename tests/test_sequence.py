@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from repsales.operators import sales as S
-from repsales.plans import benchmark_sql
+from repsales.operators.discount import pair_detail
+from repsales.plans import benchmark, benchmark_sql
 from repsales.sources import tables as T
 
 
@@ -26,3 +27,16 @@ def test_chunked_sequencing_matches_sql(spark, request, mode, data):
         )
         hot = [top.full_address]
     assert_same_rows(S.sequence_sales(cleaned, hot=hot), benchmark_sql.ADDRESS_SALE_HISTORY_SQL, data_dir)
+
+
+def test_history_is_ordered_once_when_an_address_is_large(spark, sf001):
+    index, lookup = benchmark.prepared_index(spark, sf001), benchmark.prepared_lookup(spark, sf001)
+    cleaned = S.clean_sales(T.sales(spark, sf001))
+    large = cleaned.groupBy("full_address").count().orderBy(F.desc("count")).where("full_address IS NOT NULL").first()[0]
+    rows = lambda df: sorted(df.select("transaction_id", "hpi_lag", "fsd").collect())
+    plain = rows(pair_detail(S.repeat_sale_candidates(S.sequence_sales(cleaned, hot=[])), index, lookup, hot=[]))
+    for hot in ([large], None):
+        pairs = pair_detail(S.repeat_sale_candidates(S.sequence_sales(cleaned, hot=hot)), index, lookup, hot=hot)
+        # The pairs come from stored candidates, not from the whole history put in order again.
+        assert not [f for f in pairs.inputFiles() if "ppd_transactions" in f]
+        assert rows(pairs) == plain
