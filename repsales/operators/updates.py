@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from repsales.functions import columns as C
 from repsales.functions import csv_lines as L
+from repsales.operators.discount import join_dimension
 from repsales.operators.sales import deduplicate_sales
 
 # Record statuses of a change line.
@@ -84,6 +85,13 @@ def apply_latest(base: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def replace_changed(base: DataFrame, latest: DataFrame) -> DataFrame:
+    """As :func:`apply_latest`, for a ``base`` without copies: it only moves when ``latest`` is too large to broadcast."""
+    unchanged = join_dimension(base, latest.select("transaction_id"), "transaction_id", "left_anti")
+    remaining = latest.where(F.upper("record_status") != DELETED)
+    return unchanged.select(*C.SALE_COLUMNS).unionByName(remaining.select(*C.SALE_COLUMNS))
+
+
 def merge_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     """The current history: base rows with the latest changes applied."""
     return apply_latest(base, latest_change_per_id(changes))

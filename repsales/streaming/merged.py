@@ -1,10 +1,13 @@
 """The merged sale history as a stored table that each batch of changes keeps current.
 
-Rows are split into parts by a hash of the sale id.  A batch rewrites only the
-parts that hold one of its ids, into a folder of its own; the newest folder of
-each part is the current one.  Every row keeps the delivery that decided it,
-and deleted sales stay as marked rows, so an older delivery that lands late
-changes nothing.
+The table has two layers: the base history, stored once without copies, and the
+sales that changes have decided since, which replace their base rows when the
+table is read.  The changed sales are split into parts by a hash of the sale id.
+A batch rewrites only the parts that hold one of its ids, into a folder of its
+own; the newest folder of each part is the current one.  So a batch costs what
+has changed, not the whole history.  Every changed sale keeps the delivery that
+decided it, and deleted ones stay as marked rows, so an older delivery that lands
+late changes nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from repsales.functions import columns as C
 from repsales.operators.sales import deduplicate_sales
-from repsales.operators.updates import DELETED
+from repsales.operators.updates import replace_changed
 from repsales.sources import store
 
 PART_ROWS = 1_000_000
@@ -29,7 +32,10 @@ _SCHEMA = ", ".join([
 
 
 class MergedHistory:
-    """A merged history below ``location``; the first use splits the ``base`` history into parts."""
+    """A merged history below ``location``; the first use stores the ``base`` history.
+
+    Changed sales get one part for each ``part_rows`` rows of the base.
+    """
 
     def __init__(self, spark: SparkSession, location: str, base: DataFrame, part_rows: int = PART_ROWS):
         self.spark, self.location = spark, location
@@ -37,8 +43,7 @@ class MergedHistory:
         if self.start is None:
             parts = -(-base.count() // part_rows) or 1
             self.start = f"{location}/base/{parts}-parts-{uuid.uuid4().hex}"
-            undecided = F.struct(F.lit("").alias("file_name"), F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("long").alias("line_id"))
-            self._write(deduplicate_sales(base).select("transaction_id", undecided.alias("decided_by"), *_OTHERS), self.start)
+            store.write_table(deduplicate_sales(base).select(*C.SALE_COLUMNS), self.start)
 
     @property
     def parts(self) -> int:
@@ -47,14 +52,10 @@ class MergedHistory:
     def _part(self):
         return F.pmod(F.xxhash64("transaction_id"), F.lit(self.parts)).alias("part")
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        split = rows.select("*", self._part()).repartition("part")
-        split.write.mode("errorifexists").partitionBy("part").parquet(folder)
-
     def _folders(self, before: int | None = None) -> dict[int, str]:
-        """The current folder of each part, as of the batches ``before`` that id."""
+        """The current folder of each part that has changes, as of the batches ``before`` that id."""
         found = {}
-        for path in [self.start, *store.first_per_batch(self.spark, f"{self.location}/changed", before)]:
+        for path in store.first_per_batch(self.spark, f"{self.location}/changed", before):
             for name in store.subfolders(self.spark, path):
                 if name.startswith("part="):
                     found[int(name[5:])] = f"{path}/{name}"
@@ -72,9 +73,11 @@ class MergedHistory:
         current = self._folders(batch_id)
         rows = self._read([current[p] for p in touched if p in current]).unionByName(fresh)
         deciding = rows.groupBy("transaction_id").agg(F.max_by(F.struct("decided_by", *_OTHERS), "decided_by").alias("r"))
-        self._write(deciding.select("transaction_id", "r.*"), f"{self.location}/changed/batch-{batch_id:012d}-{uuid.uuid4().hex}")
+        split = deciding.select("transaction_id", "r.*", self._part()).repartition("part")
+        split.write.mode("errorifexists").partitionBy("part").parquet(
+            f"{self.location}/changed/batch-{batch_id:012d}-{uuid.uuid4().hex}"
+        )
 
     def current(self) -> DataFrame:
         """The merged history: one row for each sale that no delivery deleted."""
-        deleted = (F.col("decided_by.file_name") != "") & (F.upper("record_status") == DELETED)
-        return self._read(list(self._folders().values())).where(~F.coalesce(deleted, F.lit(False))).select(*C.SALE_COLUMNS)
+        return replace_changed(store.read_table(self.spark, self.start), self._read(list(self._folders().values())))

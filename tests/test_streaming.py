@@ -82,6 +82,16 @@ def test_each_batch_leaves_the_merged_history_and_rewrites_only_its_parts(spark,
     assert _rows(history.current()) == _rows(U.merge_changes(base, changes))
 
 
+def test_a_batch_stores_only_the_sales_it_changes(spark, odd):
+    base = T.sales(spark, odd)
+    change = U.valid_changes(U.parse_update_lines(T.update_lines(spark, odd))).orderBy("line_id").limit(1).cache()
+    location = f"{shared_dir(spark)}/test-streams/{uuid.uuid4().hex}"
+    history = MergedHistory(spark, location, base)
+    history.apply(change, 0)
+    assert spark.read.parquet(*store.finished_batches(spark, f"{location}/changed")).count() == 1
+    assert _rows(history.current()) == _rows(U.merge_changes(base, change))
+
+
 def test_streamed_registrations_count_each_id_once(spark, odd, tmp_path):
     from repsales.plans.benchmark import prepared_lookup
 
