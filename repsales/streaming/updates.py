@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from repsales.functions import columns as C
 from repsales.operators import discount as X
 from repsales.operators import updates as U
+from repsales.operators.sales import deduplicate_sales
 from repsales.plans.benchmark import BenchmarkOptions, benchmark_from_sales
 from repsales.session import materialize
 from repsales.sources import store
@@ -163,42 +164,28 @@ def run_update_ingest(
 
 
 def _with_address(rows: DataFrame) -> DataFrame:
-    """Raw 16-field rows with their cleaned id (``__id``) and address key (``__addr``)."""
-    return rows.withColumns(
-        {
-            "__id": C.strip_id_braces("transaction_id"),
-            "__addr": C.raw_address_key(),
-        }
-    )
+    """Raw 16-field rows with clean ids, and their address key (``__addr``)."""
+    return rows.select(*C.SALE_COLUMNS, C.raw_address_key().alias("__addr"))
 
 
 def touched_addresses(base: DataFrame, previous: DataFrame, fresh: DataFrame) -> DataFrame:
     """Addresses whose history a batch can change: old and new addresses of every changed id."""
-    ids = fresh.select(F.col("transaction_id").alias("__id")).distinct()
-    base_rows = X.join_dimension(_with_address(base), ids, "__id", "left_semi").select("__addr")
-    prev_rows = X.join_dimension(_with_address(previous.select(*C.SALE_COLUMNS)), ids, "__id", "left_semi").select(
-        "__addr"
-    )
-    new_rows = _with_address(fresh.select(*C.SALE_COLUMNS)).select("__addr")
-    return base_rows.unionByName(prev_rows).unionByName(new_rows).where(F.col("__addr").isNotNull()).distinct()
+    ids = fresh.select("transaction_id")
+    old = [X.join_dimension(rows, ids, "transaction_id", "left_semi").select("__addr") for rows in (base, _with_address(previous))]
+    both = old[0].unionByName(old[1]).unionByName(_with_address(fresh).select("__addr"))
+    return both.where(F.col("__addr").isNotNull()).distinct()
 
 
 def history_at(base: DataFrame, latest: DataFrame, addresses: DataFrame) -> DataFrame:
     """Merged history rows (raw 16 fields) of the given addresses only.
 
-    Base rows and changes are first restricted to the addresses (and to the
-    ids found there, so a change that moved a sale elsewhere still
-    supersedes its old row), then merged, then restricted again.
+    A sale is there if its deciding change says so or, without a change, its base row.
     """
-    base_t = X.join_dimension(_with_address(base), addresses, "__addr", "left_semi")
-    ids_t = base_t.select("__id").distinct()
-    latest_a = _with_address(latest.select(*C.SALE_COLUMNS))
-    latest_t = X.join_dimension(latest_a, addresses, "__addr", "left_semi").unionByName(
-        X.join_dimension(latest_a, ids_t, "__id", "left_semi")
-    ).dropDuplicates(["__id"])
-    merged = U.apply_latest(base_t.select(*C.SALE_COLUMNS), latest_t.select(*C.SALE_COLUMNS))
-    return X.join_dimension(_with_address(merged.select(*C.SALE_COLUMNS)), addresses, "__addr", "left_semi").select(
-        *C.SALE_COLUMNS
+    there = materialize(X.join_dimension(base, addresses, "__addr", "left_semi"))
+    unchanged = there.join(latest.select("transaction_id"), "transaction_id", "left_anti")
+    changed = _with_address(latest.where(F.upper("record_status") != U.DELETED))
+    return unchanged.select(*C.SALE_COLUMNS).unionByName(
+        X.join_dimension(changed, addresses, "__addr", "left_semi").select(*C.SALE_COLUMNS)
     )
 
 
@@ -225,26 +212,30 @@ def run_discount_benchmark(
     later batch recomputes only the addresses whose history the batch can
     change (a pair depends on its own address's sales alone) and replaces
     their pairs in the stored detail.  The benchmark is averaged from the
-    detail after each batch.
+    detail after each batch.  The base history is stored once, without copies
+    and with its address keys, so that no batch has to prepare it again.
     """
+    located = store.materialize_once(
+        spark, "located", "base", lambda: _with_address(deduplicate_sales(base)), paths.table("base")
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = U.parse_update_lines(batch)
+        parsed = materialize(U.parse_update_lines(batch))
         changes = U.valid_changes(parsed)
         _write_batch(U.quarantined_lines(parsed), paths.table("quarantine"), batch_id)
         # A batch that stopped half way runs again; what it wrote then is not its previous state.
         previous = latest_version(spark, paths.table("latest"), _LATEST_SCHEMA, before=batch_id)
-        fresh = _latest_of(changes)
+        fresh = materialize(_latest_of(changes))
         merged = _merge_latest(previous, fresh)
         _write_batch(merged, paths.table("latest"), batch_id)
         latest = latest_version(spark, paths.table("latest"), _LATEST_SCHEMA)
         if not store.first_per_batch(spark, paths.table("detail"), before=batch_id):
-            history = U.apply_latest(base, latest.drop("__order")).select(*C.SALE_COLUMNS)
+            history = materialize(U.replace_changed(located, latest))
             detail = benchmark_from_sales(history, index, lookup, BenchmarkOptions()).detail
         else:
             old = latest_version(spark, paths.table("detail"), _DETAIL_SCHEMA, before=batch_id)
-            touched = touched_addresses(base, previous, fresh)
-            history = history_at(base, latest, touched)
+            touched = materialize(touched_addresses(located, previous, fresh))
+            history = materialize(history_at(located, latest, touched))
             redone = benchmark_from_sales(history, index, lookup, BenchmarkOptions()).detail
             kept = X.join_dimension(old, touched.withColumnRenamed("__addr", "full_address"), "full_address", "left_anti")
             detail = kept.unionByName(redone.select(*X.DETAIL_COLUMNS))

@@ -185,3 +185,22 @@ def test_state_before_a_batch_leaves_out_what_that_batch_wrote(spark):
         SU._write_batch(spark.createDataFrame([(batch_id,)], "written int"), location, batch_id)
     newest = lambda **k: [r.written for r in SU.latest_version(spark, location, "written int", **k).collect()]
     assert (newest(), newest(before=2), newest(before=0)) == ([2], [1], [])
+
+
+def test_streamed_benchmark_prepares_the_base_history_once(spark, odd, tmp_path):
+    from repsales.plans.benchmark import benchmark_from_sales, prepared_index, prepared_lookup
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    deliveries = _deliveries(spark, odd)[:2]
+    index, lookup = prepared_index(spark, odd), prepared_lookup(spark, odd)
+    paths = SU.StreamPaths(f"{shared_dir(spark)}/test-streams/{uuid.uuid4().hex}")
+    base = T.sales(spark, odd)
+    # The second run gets no base rows: it must use those that the first one stored.
+    for i, history in enumerate((base, base.limit(0))):
+        _land(spark, odd, str(landing), deliveries[i : i + 1], start=i)
+        SU.run_discount_benchmark(spark, str(landing), history, index, lookup, paths)
+    landed = T.update_lines(spark, odd).where(F.col("landed_at") <= F.lit(deliveries[1][1]))
+    merged = U.merge_changes(base, U.valid_changes(U.parse_update_lines(landed)))
+    tidy = lambda df: sorted((r.region, round(r.fsd, 9), round(r.fsd_conservative, 9)) for r in df.collect())
+    assert tidy(SU.current_benchmark(spark, paths)) == tidy(benchmark_from_sales(merged, index, lookup).summary)
