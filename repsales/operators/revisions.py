@@ -3,6 +3,7 @@
 Each sale has versions that hold from one month to another.  An address's
 history only changes in the months in which one of its versions begins or ends,
 so it is put in order once per such period, and untouched addresses once in all.
+Sales that never come directly before an additional-category sale are left out first.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from repsales.functions import columns as C
 from repsales.operators.sales import deduplicate_sales
+from repsales.operators.sequence import with_neighbours
 from repsales.operators.updates import DELETED
+from repsales.session import materialize
 
 _OTHERS = [c for c in C.SALE_COLUMNS if c != "transaction_id"]
 
@@ -43,13 +46,29 @@ def monthly_versions(base: DataFrame, changes: DataFrame, month_of: Column, mont
     return unchanged.unionByName(changed)
 
 
+def beside_additional_sales(cleaned: DataFrame, months: int) -> DataFrame:
+    """The versions that can belong to a pair in some month: additional-category sales and those before them.
+
+    Another sale is left out if no version follows it at its address, or if the next
+    one is of another category too and holds in every month: that one then always
+    stands between it and any later sale.
+    """
+    following = {"__category": "ppd_category", "__since": "since", "__until": "until"}
+    ordered = with_neighbours(
+        materialize(cleaned), "full_address", "transfer_date", "transaction_id", leads=following
+    )
+    always = (F.col("__since") == 0) & (F.col("__until") == months)
+    apart = F.col("__since").isNull() | (always & (F.col("__category") != "b"))
+    return ordered.where((F.col("ppd_category") == "b") | ~apart).drop(*following)
+
+
 def address_periods(cleaned: DataFrame, months: int) -> DataFrame:
-    """Each sale once per period in which nothing at its address changed.
+    """Each sale that can belong to a pair, once per period in which no such sale at its address changed.
 
     ``full_address`` becomes 'since|until|address', so that every period of an
     address is a history of its own; :func:`period` reads it back.
     """
-    located = cleaned.where(F.col("full_address").isNotNull())
+    located = materialize(beside_additional_sales(cleaned.where(F.col("full_address").isNotNull()), months))
     cuts = (
         located.select("full_address", F.explode(F.array("since", "until")).alias("at"))
         .where((F.col("at") > 0) & (F.col("at") < months))
