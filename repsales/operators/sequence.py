@@ -117,19 +117,26 @@ def _chunked_neighbours(
 
 
 def hot_entities(
-    df: DataFrame, entity: str, threshold: int | None = None, fraction: float | None = None
+    df: DataFrame,
+    entity: str,
+    threshold: int | None = None,
+    fraction: float | None = None,
+    key: Column | None = None,
 ) -> list | None:
     """Entities estimated, from a row sample, to hold ``threshold`` rows or more.
 
     Returns None when there are more than ``MAX_HOT_ENTITIES`` of them (the
     list would not be small enough to broadcast).  Defaults come from
-    ``HOT_ENTITY_ROWS`` and ``HOT_SAMPLE_FRACTION``.
+    ``HOT_ENTITY_ROWS`` and ``HOT_SAMPLE_FRACTION``.  ``key`` computes the
+    entity, for sampled rows only; without it ``entity`` is a column of ``df``.
     """
     threshold = HOT_ENTITY_ROWS if threshold is None else threshold
     fraction = HOT_SAMPLE_FRACTION if fraction is None else fraction
-    sampled = df.select(entity).where(F.col(entity).isNotNull())
+    sampled = df if key is not None else df.select(entity).where(F.col(entity).isNotNull())
     if fraction < 1.0:
         sampled = sampled.sample(fraction=fraction, seed=17)
+    if key is not None:
+        sampled = sampled.select(key.alias(entity)).where(F.col(entity).isNotNull())
     cutoff = max(1.0, threshold * fraction / 2)
     found = (
         sampled.groupBy(entity)

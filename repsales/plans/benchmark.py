@@ -20,6 +20,19 @@ from repsales.sources import store
 from repsales.sources import tables as T
 from repsales.sources.sales_csv import read_sales_csv
 
+# What the pairs need of a sale.
+PAIR_COLUMNS = [
+    "transaction_id",
+    "price",
+    "transfer_date",
+    "postcode",
+    "property_type",
+    "new_build",
+    "tenure",
+    "ppd_category",
+    "full_address",
+]
+
 
 @dataclass(frozen=True)
 class BenchmarkOptions:
@@ -43,6 +56,9 @@ class BenchmarkOptions:
     lookup_url: str = D.LOOKUP_URL
     prepared_root: str | None = None
 
+    def candidate_rules(self) -> S.CandidateRules:
+        return S.CandidateRules(inclusive=self.inclusive_bounds)
+
 
 @dataclass
 class BenchmarkResult:
@@ -89,8 +105,10 @@ def benchmark_from_sales(
     """Summary and detail from raw sale rows and the two prepared dimensions.
 
     Fails before building any result when a dimension repeats a join key.
+    ``raw_sales`` is read several times, so it should be a stored table.
     """
-    return benchmark_from_cleaned(S.clean_sales(raw_sales), index, lookup, options)
+    cleaned = S.clean_sales(S.beside_forced_sales(raw_sales, options.candidate_rules()))
+    return benchmark_from_cleaned(cleaned, index, lookup, options, S.hot_addresses_of_raw(raw_sales))
 
 
 def benchmark_from_cleaned(
@@ -98,12 +116,18 @@ def benchmark_from_cleaned(
     index: DataFrame,
     lookup: DataFrame,
     options: BenchmarkOptions = BenchmarkOptions(),
+    hot: list | None | str = "detect",
 ) -> BenchmarkResult:
-    """As :func:`benchmark_from_sales`, from cleaned sales; those of one ``full_address`` form a history."""
+    """As :func:`benchmark_from_sales`, from cleaned sales; those of one ``full_address`` form a history.
+
+    ``hot`` lists the addresses that hold very many sales, if they are known.
+    """
     X.assert_unique_dimension_keys(lookup, index)
-    hot = S.hot_addresses(cleaned)
+    cleaned = cleaned.select(*PAIR_COLUMNS)
+    if isinstance(hot, str):
+        hot = S.hot_addresses(cleaned)
     history = S.sequence_sales(cleaned, previous_id=options.aligned_pairs, hot=hot)
-    candidates = S.repeat_sale_candidates(history, S.CandidateRules(inclusive=options.inclusive_bounds))
+    candidates = S.repeat_sale_candidates(history, options.candidate_rules())
     rules = X.DiscountRules(
         margin=options.margin,
         letter_areas=options.letter_areas,

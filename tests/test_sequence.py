@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from repsales.functions.columns import SALE_COLUMNS
 from repsales.operators import sales as S
 from repsales.operators.discount import pair_detail
 from repsales.plans import benchmark, benchmark_sql
@@ -40,3 +41,20 @@ def test_history_is_ordered_once_when_an_address_is_large(spark, sf001):
         # The pairs come from stored candidates, not from the whole history put in order again.
         assert not [f for f in pairs.inputFiles() if "ppd_transactions" in f]
         assert rows(pairs) == plain
+
+
+def test_only_addresses_where_a_pair_can_end_are_put_in_order(spark):
+    """Rows made up for the test."""
+    sale = lambda number, house, category, date, price=90000: (
+        f"{{{number}}}", price, f"{date} 00:00", "LS1 1AA", "D", "N", "F", house, "", "MILL ROAD", "", "LEEDS", "LEEDS", "YORKS", category, "A"
+    )
+    kinds = ", ".join(f"{c} {'long' if c == 'price' else 'string'}" for c in SALE_COLUMNS)
+    raw = spark.createDataFrame([
+        sale(1, "1", "A", "2001-01-01"), sale(2, "1", "A", "2010-01-01"), sale(3, "1", "b", "2016-01-01"), sale(4, "1", "A", "2018-01-01"),
+        sale(5, "2", "A", "2001-01-01"), sale(6, "2", "A", "2016-01-01"),  # no forced sale
+        sale(7, "3", "A", "2001-01-01"), sale(8, "3", "B", "2016-01-01", 9000), sale(9, "3", "B", "2012-01-01"),  # too cheap, too early
+        sale(10, None, "A", "2001-01-01"), sale(11, None, "B", "2016-01-01"),
+    ], kinds)
+    kept = S.beside_forced_sales(raw)
+    assert kept.columns == SALE_COLUMNS
+    assert sorted(r[0] for r in kept.select("transaction_id").collect()) == ["{1}", "{2}", "{3}", "{4}"]
