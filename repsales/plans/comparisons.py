@@ -42,7 +42,9 @@ def comparable_medians(sales: DataFrame, wanted: DataFrame, months: int = COMPAR
     ``wanted`` has the columns ``property_type``, ``district``, ``county`` and
     ``month``.  Prices are counted per month first, and each count is then
     handed to the wanted months it is recent for, so the work grows with the
-    different prices of an area and month and no task holds a whole area.
+    different prices of an area and month and no task holds a whole area.  The
+    wanted months are numbered, so that prices travel with a number instead of
+    the names of their area, and are sent to every task unless they are many.
     """
     area = ["property_type", "district", "county"]
     counted = (
@@ -51,8 +53,10 @@ def comparable_medians(sales: DataFrame, wanted: DataFrame, months: int = COMPAR
         .agg(F.count(F.lit(1)).alias("n"))
     )
     later = F.transform(F.sequence(F.lit(1), F.lit(months)), lambda i: F.add_months("sold", i))
-    recent = counted.withColumn("month", F.explode(later)).join(wanted.distinct(), [*area, "month"], "left_semi")
-    return R.exact_median(recent, [*area, "month"], "price", weight=F.col("n"))
+    numbered = materialize(wanted.distinct().withColumn("number", F.monotonically_increasing_id()))
+    recent = X.join_dimension(counted.withColumn("month", F.explode(later)), numbered, [*area, "month"], "inner")
+    medians = R.exact_median(recent.select("number", "price", "n"), ["number"], "price", weight=F.col("n"))
+    return numbered.join(medians, "number").drop("number")
 
 
 def comparable_sales_discount(spark: SparkSession, data_dir: str) -> DataFrame:

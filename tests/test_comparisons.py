@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from repsales.functions.columns import SALE_COLUMNS
+from repsales.operators import ranking
 from repsales.plans import comparisons, comparisons_sql
 
 CASES = {
@@ -50,3 +51,10 @@ def test_comparables_are_standard_sales_of_the_year_before(spark, tmp_path):
         ("8", dt.date(2016, 1, 1), 50000, 2, 545000.0, 495000 / 545000),
         ("9", dt.date(2016, 6, 1), 60000, 0, None, None),
     ]
+
+
+def test_prices_travel_without_the_names_of_their_area(spark, sf001, monkeypatch):
+    counted, exact_median = [], ranking.exact_median
+    monkeypatch.setattr(ranking, "exact_median", lambda df, *a, **k: counted.append(df) or exact_median(df, *a, **k))
+    comparisons.comparable_sales_discount(spark, sf001)
+    assert counted[0].columns == ["number", "price", "n"]
