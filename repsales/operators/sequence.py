@@ -52,7 +52,7 @@ def _chunked_neighbours(
     lags: Mapping[str, str] | None = None,
     leads: Mapping[str, str] | None = None,
     count_name: str | None = None,
-    id_prefix: int = 2,
+    id_prefix: int = 1,
 ) -> DataFrame:
     """Neighbour values computed in chunks; safe for entities of any size."""
     lags = dict(lags or {})
